@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolens.operators import cleaning, market, stats
+from immolens.operators import cleaning, comparables as comp, features, market, requests, selection, stats
 from immolens.sources import tables
 
 
@@ -135,3 +135,122 @@ def price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.price_density(listings(spark, tables_dir))
+
+
+# Selection
+
+
+def segment_exact(spark: SparkSession, tables_dir: str, city: str | None = "Casablanca",
+                  property_type: str | None = "appartements", deal: str | None = None) -> DataFrame:
+    return selection.segment_exact(listings(spark, tables_dir), city, property_type, deal).select(
+        "listing_id", "city", "district", "property_type", "deal", "price", "area", "bedrooms",
+        "bathrooms")
+
+
+def segment_normalized(spark: SparkSession, tables_dir: str, city: str = "Rabat") -> DataFrame:
+    return selection.segment_normalized(listings(spark, tables_dir), city).select(
+        "listing_id", "city", "property_type")
+
+
+def segment_contains(spark: SparkSession, tables_dir: str, city: str = "el",
+                     property_type: str = "Maisons") -> DataFrame:
+    return selection.segment_contains(listings(spark, tables_dir), city, property_type).select(
+        "listing_id", "city", "property_type")
+
+
+def filter_listings(spark: SparkSession, tables_dir: str, city: str | None = "Marrakech",
+                    property_type: str | None = None, min_price: float | None = 500000,
+                    max_price: float | None = 0) -> DataFrame:
+    return selection.filter_listings(listings(spark, tables_dir), city, property_type,
+                                     min_price, max_price).select(
+        "listing_id", "city", "property_type", "price")
+
+
+def search_listings(spark: SparkSession, tables_dir: str,
+                    text: str | None = "  Villa  PISCINE ") -> DataFrame:
+    return selection.search_listings(listings(spark, tables_dir), text).select("listing_id", "title")
+
+
+def page_listings(spark: SparkSession, tables_dir: str, order_by: str = "price",
+                  ascending: bool = True, page: int = 2, size: int = 10) -> DataFrame:
+    return selection.page_listings(listings(spark, tables_dir), order_by, ascending, page, size) \
+        .select("position", "listing_id", "price")
+
+
+def recommendation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.once(tables.read_recommendation_requests(spark, tables_dir))
+
+
+def valuation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.once(tables.read_valuation_requests(spark, tables_dir))
+
+
+def affordable_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return selection.affordable_listings(
+        listings(spark, tables_dir), recommendation_requests(spark, tables_dir)
+    ).select("request_id", "listing_id", "price", "bedrooms")
+
+
+# Features
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.train_test_split(listings(spark, tables_dir)).select(
+        "listing_id", "bucket", "split")
+
+
+def category_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.category_codes(listings(spark, tables_dir))
+
+
+def lookup_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    codes = features.category_codes(listings(spark, tables_dir))
+    return features.lookup_codes(valuation_requests(spark, tables_dir), codes)
+
+
+def assembled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lst = listings(spark, tables_dir)
+    return features.assemble_features(lst, features.category_codes(lst))
+
+
+def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return assembled(spark, tables_dir).select("listing_id", "features3", "features5")
+
+
+def standardize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.standardize(assembled(spark, tables_dir)).select("listing_id", "z")
+
+
+def cluster_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sizes = market.segment_sizes(listings(spark, tables_dir))
+    return sizes.withColumn("k", features.cluster_count(F.col("n")))
+
+
+def holdout_rmse_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.holdout_rmse_baseline(listings(spark, tables_dir))
+
+
+# Requests and comparables
+
+
+def prepare_valuation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.prepare_valuation_requests(tables.read_valuation_requests(spark, tables_dir))
+
+
+def unmatched_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.unmatched_requests(listings(spark, tables_dir),
+                                       valuation_requests(spark, tables_dir))
+
+
+def comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comp.comparables(listings(spark, tables_dir), valuation_requests(spark, tables_dir))
+
+
+def comparable_price_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.price_histogram(comparables(spark, tables_dir), keys=["request_id"],
+                                 small_groups=False)
+
+
+def comparable_price_density(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stats.price_density(comparables(spark, tables_dir), keys=["request_id"],
+                               small_groups=False)
