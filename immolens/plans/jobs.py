@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolens.operators import cleaning, comparables as comp, features, market, requests, selection, stats
+from immolens.operators import (
+    cleaning, comparables as comp, features, market, recommend, requests, selection, stats, valuation,
+)
 from immolens.sources import tables
 
 
@@ -254,3 +256,119 @@ def comparable_price_histogram(spark: SparkSession, tables_dir: str) -> DataFram
 def comparable_price_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.price_density(comparables(spark, tables_dir), keys=["request_id"],
                                small_groups=False)
+
+
+# Recommendations
+
+
+def _affinity(spark: SparkSession, tables_dir: str):
+    lst = listings(spark, tables_dir)
+    codes = features.category_codes(lst)
+    ratings = recommend.affinity_ratings(lst, codes)
+    return lst, codes, ratings
+
+
+def affinity_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _affinity(spark, tables_dir)[2]
+
+
+def _scores(spark: SparkSession, tables_dir: str):
+    lst, codes, ratings = _affinity(spark, tables_dir)
+    model = recommend.fit_affinity(ratings)
+    return lst, codes, ratings, model, recommend.affinity_scores(model, codes)
+
+
+def fit_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The learned factors: one row per city and per type, with their labels."""
+    _, codes, _, model, _ = _scores(spark, tables_dir)
+    cities = model.userFactors.join(codes.where(F.col("column_name") == "city"),
+                                    F.col("id") == F.col("code")).select(
+        F.lit("city").alias("side"), F.col("label"), F.col("id").alias("code"), "features")
+    types = model.itemFactors.join(codes.where(F.col("column_name") == "property_type"),
+                                   F.col("id") == F.col("code")).select(
+        F.lit("property_type").alias("side"), F.col("label"), F.col("id").alias("code"), "features")
+    return cities.unionByName(types)
+
+
+def top_types_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommend.top_types_per_city(_scores(spark, tables_dir)[4])
+
+
+def top_cities_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recommend.top_cities_per_type(_scores(spark, tables_dir)[4])
+
+
+def recommend_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lst, _, _, _, scores = _scores(spark, tables_dir)
+    return recommend.recommend_listings(lst, recommendation_requests(spark, tables_dir),
+                                        recommend.top_types_per_city(scores))
+
+
+def unmatched_recommendation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, codes, ratings = _affinity(spark, tables_dir)
+    return recommend.unmatched_recommendation_requests(
+        ratings, codes, recommendation_requests(spark, tables_dir))
+
+
+# Price estimates
+
+
+def fit_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forest nodes of every segment, keyed by city and property type."""
+    lst = listings(spark, tables_dir)
+    nodes = valuation.fit_price_models(lst, features.category_codes(lst))
+    labels = F.from_json("group", "array<string>")
+    return nodes.select(labels[0].alias("city"), labels[1].alias("property_type"), "tree", "node",
+                        "feature", "threshold", "prediction")
+
+
+def estimate_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lst = listings(spark, tables_dir)
+    codes = features.category_codes(lst)
+    nodes = valuation.fit_price_models(lst, codes)
+    return valuation.estimate_price(lst, codes, valuation_requests(spark, tables_dir), nodes)
+
+
+def _exact_clusters(spark: SparkSession, tables_dir: str) -> valuation.ClusteredModel:
+    lst = listings(spark, tables_dir)
+    members = valuation.segment_members(lst, features.category_codes(lst))
+    return valuation.fit_clustered(members)
+
+
+def _segment_labels(df: DataFrame) -> list:
+    labels = F.from_json("group", "array<string>")
+    return [labels[0].alias("city"), labels[1].alias("property_type")]
+
+
+def fit_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = _exact_clusters(spark, tables_dir)
+    return model.members.select("listing_id", "city", "property_type", "cluster", "centroid")
+
+
+def fit_cluster_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forest nodes of every cluster of every segment."""
+    model = _exact_clusters(spark, tables_dir)
+    key = F.from_json("group", "array<string>")
+    seg = F.from_json(key[0], "array<string>")
+    return model.nodes.select(seg[0].alias("city"), seg[1].alias("property_type"),
+                              key[1].cast("int").alias("cluster"), "tree", "node", "feature",
+                              "threshold", "prediction")
+
+
+def holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    model = _exact_clusters(spark, tables_dir)
+    return model.errors.select(*_segment_labels(model.errors), "cluster", "n_train", "n_test", "rmse")
+
+
+def estimate_price_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lst = listings(spark, tables_dir)
+    estimates, _ = valuation.estimate_price_clustered(
+        lst, features.category_codes(lst), valuation_requests(spark, tables_dir))
+    return estimates
+
+
+def clustered_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    lst = listings(spark, tables_dir)
+    _, comparables = valuation.estimate_price_clustered(
+        lst, features.category_codes(lst), valuation_requests(spark, tables_dir))
+    return comparables
