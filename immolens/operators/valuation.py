@@ -52,30 +52,48 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 # Simple estimate
 
 
-def fit_price_models(listings: DataFrame, codes: DataFrame, num_trees: int = SIMPLE_TREES,
-                     seed: int = SEED) -> DataFrame:
-    """Forest nodes of every exact segment, trained on its 'train' listings."""
-    train = with_codes(train_test_split(listings).where(F.col("split") == "train"), codes)
+@dataclass
+class PriceModel:
+    """Segment forests with the codes their features use and the segment sizes."""
+
+    nodes: DataFrame   # forest nodes, group = segment_key(city, property_type)
+    codes: DataFrame   # category codes
+    sizes: DataFrame   # group, n, n_train
+
+    def save(self, path: str) -> None:
+        for name in ("nodes", "codes", "sizes"):
+            getattr(self, name).write.mode("overwrite").parquet(os.path.join(path, name))
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> PriceModel:
+        return PriceModel(*[spark.read.parquet(os.path.join(path, n))
+                            for n in ("nodes", "codes", "sizes")])
+
+
+def fit_price_model(listings: DataFrame, codes: DataFrame, num_trees: int = SIMPLE_TREES,
+                    seed: int = SEED) -> PriceModel:
+    """Forests of every exact segment, trained on its 'train' listings."""
+    split = train_test_split(listings)
+    train = with_codes(split.where(F.col("split") == "train"), codes)
     rows = train.select(segment_key("city", "property_type").alias("group"),
                         F.col("listing_id").alias("row_id"),
                         double_array(FEATURES3).alias("x"), F.col("price").alias("y"))
-    return forest.train_forests(rows, 3, num_trees, seed)
+    nodes = _checkpoint(forest.train_forests(rows, 3, num_trees, seed))
+    sizes = split.groupBy(segment_key("city", "property_type").alias("group")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "train").alias("n_train"))
+    return PriceModel(nodes, codes, _checkpoint(sizes))
 
 
-def estimate_price(listings: DataFrame, codes: DataFrame, requests: DataFrame,
-                   nodes: DataFrame) -> DataFrame:
+def estimate_price(model: PriceModel, requests: DataFrame) -> DataFrame:
     """One estimate per request from its exact segment's forest, with a status.
 
     'invalid' (no area), 'no_listings' (empty segment), 'no_training_rows'
     (segment without training listings) or 'ok'.
     """
-    split = train_test_split(listings)
-    sizes = split.groupBy(segment_key("city", "property_type").alias("group")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("split") == "train").alias("n_train"))
-    req = with_codes(once(requests), codes).withColumn(
+    req = with_codes(once(requests), model.codes).withColumn(
         "group", segment_key("city", "property_type"))
     # One row per segment.
-    req = req.join(F.broadcast(sizes), "group", "left")
+    req = req.join(F.broadcast(model.sizes), "group", "left")
     status = (F.when(F.col("area").isNull() | F.isnan("area"), "invalid")
               .when(F.col("n").isNull(), "no_listings")
               .when(F.col("n_train") == 0, "no_training_rows")
@@ -83,23 +101,12 @@ def estimate_price(listings: DataFrame, codes: DataFrame, requests: DataFrame,
     req = req.withColumn("status", status)
     queries = req.where(F.col("status") == "ok").select(
         "group", F.col("request_id").alias("query_id"), double_array(FEATURES3).alias("x"))
-    preds = forest.predict(nodes, queries).drop("group")
+    preds = forest.predict(model.nodes, queries).drop("group")
     return req.join(preds, req["request_id"] == preds["query_id"], "left").select(
         "request_id", F.when(F.col("status") == "ok", F.col("prediction")).alias("prediction"),
         "status")
 
 
-def save_price_models(nodes: DataFrame, codes: DataFrame, path: str) -> None:
-    """Stores segment forests with the category codes their features use."""
-    nodes.write.mode("overwrite").parquet(os.path.join(path, "nodes"))
-    codes.write.mode("overwrite").parquet(os.path.join(path, "codes"))
-
-
-def load_price_models(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    return (spark.read.parquet(os.path.join(path, "nodes")),
-            spark.read.parquet(os.path.join(path, "codes")))
-
-
 # Clustered estimate
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from immolens.operators import (
     cleaning, comparables as comp, features, market, recommend, requests, selection, stats, valuation,
 )
-from immolens.sources import tables
+from immolens.sources import storage, tables
+from immolens.streaming import listings as streams
 
 
 def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,20 +314,22 @@ def unmatched_recommendation_requests(spark: SparkSession, tables_dir: str) -> D
 # Price estimates
 
 
+def price_model(spark: SparkSession, tables_dir: str) -> valuation.PriceModel:
+    lst = listings(spark, tables_dir)
+    return valuation.fit_price_model(lst, features.category_codes(lst))
+
+
 def fit_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The forest nodes of every segment, keyed by city and property type."""
-    lst = listings(spark, tables_dir)
-    nodes = valuation.fit_price_models(lst, features.category_codes(lst))
+    nodes = price_model(spark, tables_dir).nodes
     labels = F.from_json("group", "array<string>")
     return nodes.select(labels[0].alias("city"), labels[1].alias("property_type"), "tree", "node",
                         "feature", "threshold", "prediction")
 
 
 def estimate_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lst = listings(spark, tables_dir)
-    codes = features.category_codes(lst)
-    nodes = valuation.fit_price_models(lst, codes)
-    return valuation.estimate_price(lst, codes, valuation_requests(spark, tables_dir), nodes)
+    return valuation.estimate_price(price_model(spark, tables_dir),
+                                    valuation_requests(spark, tables_dir))
 
 
 def _exact_clusters(spark: SparkSession, tables_dir: str) -> valuation.ClusteredModel:
@@ -372,3 +375,38 @@ def clustered_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, comparables = valuation.estimate_price_clustered(
         lst, features.category_codes(lst), valuation_requests(spark, tables_dir))
     return comparables
+
+
+# Streams: each run keeps its sink and progress in a new folder under the
+# session's checkpoint folder and reads the table as a stream of fetches.
+
+
+def _stream_source(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    return streams.read_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet")
+
+
+def stream_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = storage.work_dir(spark, "stream_current_listings")
+    fetches = _stream_source(spark, tables_dir, "adverts", tables.ADVERT_SCHEMA)
+    query = streams.start_current_listings(fetches, f"{work}/sink", f"{work}/progress")
+    query.awaitTermination()
+    return streams.read_current_listings(spark, f"{work}/sink")
+
+
+def stream_avg_price_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = storage.work_dir(spark, "stream_avg_price_by_city")
+    fetches = _stream_source(spark, tables_dir, "adverts", tables.ADVERT_SCHEMA)
+    query = streams.start_city_prices(fetches, f"{work}/sink", f"{work}/progress")
+    query.awaitTermination()
+    return streams.read_city_prices(spark, f"{work}/sink")
+
+
+def stream_estimate_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    work = storage.work_dir(spark, "stream_estimate_price")
+    price_model(spark, tables_dir).save(f"{work}/model")
+    model = valuation.PriceModel.load(spark, f"{work}/model")
+    requests_stream = _stream_source(spark, tables_dir, "valuation_requests",
+                                     tables.VALUATION_REQUEST_SCHEMA)
+    query = streams.start_price_answers(requests_stream, model, f"{work}/sink", f"{work}/progress")
+    query.awaitTermination()
+    return streams.read_price_answers(spark, f"{work}/sink")
