@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolens.operators import (
-    cleaning, comparables as comp, features, market, recommend, requests, selection, stats, valuation,
+    cleaning, comparables as comp, dashboard, features, market, recommend, requests, selection, stats,
+    valuation,
 )
 from immolens.sources import storage, tables
 from immolens.streaming import listings as streams
@@ -410,3 +411,18 @@ def stream_estimate_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = streams.start_price_answers(requests_stream, model, f"{work}/sink", f"{work}/progress")
     query.awaitTermination()
     return streams.read_price_answers(spark, f"{work}/sink")
+
+
+# Dashboard replay
+
+
+def dashboard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    metrics, _ = dashboard.dashboard_views(listings(spark, tables_dir),
+                                           tables.read_dashboard_filters(spark, tables_dir))
+    return metrics
+
+
+def dashboard_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, pages = dashboard.dashboard_views(listings(spark, tables_dir),
+                                         tables.read_dashboard_filters(spark, tables_dir))
+    return pages

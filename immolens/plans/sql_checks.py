@@ -24,6 +24,7 @@ SHARED_STEPS = [
     "category_codes",
     "valuation_requests_once",
     "recommendation_requests_once",
+    "dashboard_kept",
 ]
 
 

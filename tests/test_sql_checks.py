@@ -15,7 +15,9 @@ def test_job_matches_sql(spark, name):
     assert_same_rows(job(spark, tables_dir()), expected)
 
 
-@pytest.mark.parametrize("name", ["clean_listings", "market_report", "deal_share_by_type"])
+@pytest.mark.parametrize("name", ["clean_listings", "market_report", "deal_share_by_type",
+                                  "dashboard_metrics", "dashboard_page", "impute_means",
+                                  "comparable_price_histogram", "category_codes"])
 def test_odd_tables(spark, name):
     job = getattr(jobs, name)
     expected = duck("odd").execute(sql_checks.check_sql(name)).df()
