@@ -89,26 +89,6 @@ def read_current_listings(spark: SparkSession, sink: str) -> DataFrame:
 # Mean price per city
 
 
-def _contributions(key, frames, state: GroupState):
-    """Retracts an advert's old contribution and adds its new one on a newer fetch."""
-    batch = pd.concat(list(frames), ignore_index=True)
-    newest = batch.loc[batch["ts"].idxmax()]
-    out = []
-    if state.exists:
-        ts, city, price, counted = state.get
-        if newest["ts"] <= ts:
-            return iter([])
-        if counted:
-            out.append((city, -1, -price))
-    if bool(newest["complete"]):
-        out.append((newest["city"], 1, float(newest["price"])))
-    state.update((int(newest["ts"]), newest["city"], float(newest["price"]) if pd.notna(newest["price"]) else None,
-                  bool(newest["complete"])))
-    if not out:
-        return iter([])
-    return iter([pd.DataFrame(out, columns=["city", "dn", "dp"])])
-
-
 def start_city_prices(fetches: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Keeps per-city listing counts and price sums current from a stream of fetches."""
@@ -116,8 +96,29 @@ def start_city_prices(fetches: DataFrame, sink: str, checkpoint: str,
     slim = parsed.select(
         "advert_id", F.unix_micros("scraped_at").alias("ts"), "city", "price",
         is_complete(parsed).alias("complete"))
+
+    def contributions(key, frames, state: GroupState):
+        """Retracts an advert's old contribution and adds its new one on a newer fetch."""
+        batch = pd.concat(list(frames), ignore_index=True)
+        newest = batch.loc[batch["ts"].idxmax()]
+        out = []
+        if state.exists:
+            ts, city, price, counted = state.get
+            if newest["ts"] <= ts:
+                return iter([])
+            if counted:
+                out.append((city, -1, -price))
+        complete = bool(newest["complete"])
+        if complete:
+            out.append((newest["city"], 1, float(newest["price"])))
+        price = float(newest["price"]) if pd.notna(newest["price"]) else None
+        state.update((int(newest["ts"]), newest["city"], price, complete))
+        if not out:
+            return iter([])
+        return iter([pd.DataFrame(out, columns=["city", "dn", "dp"])])
+
     deltas = slim.groupBy("advert_id").applyInPandasWithState(
-        _contributions,
+        contributions,
         outputStructType="city string, dn long, dp double",
         stateStructType="ts long, city string, price double, counted boolean",
         outputMode="append",
