@@ -184,3 +184,27 @@ def impute_means(adverts: DataFrame) -> DataFrame:
         F.coalesce("bedrooms", "mean_bedrooms").alias("bedrooms"),
         F.coalesce("bathrooms", "mean_bathrooms").alias("bathrooms"),
     )
+
+
+def price_changes(adverts: DataFrame) -> DataFrame:
+    """Adverts fetched more than once: first and latest asking price and the change.
+
+    Copies of a fetch count once. Prices are parsed as for listings; the change
+    is null when either price does not parse. One aggregation keyed by
+    ``advert_id`` with a map-side partial phase.
+    """
+    fetches = adverts.select("advert_id", "scraped_at", parse_price("price").alias("price")) \
+        .dropDuplicates(["advert_id", "scraped_at"])
+    per_advert = fetches.groupBy("advert_id").agg(
+        F.count(F.lit(1)).alias("fetches"),
+        F.min("scraped_at").alias("first_seen"),
+        F.max("scraped_at").alias("last_seen"),
+        F.min_by("price", "scraped_at").alias("first_price"),
+        F.max_by("price", "scraped_at").alias("last_price"),
+    ).where(F.col("fetches") > 1)
+    change = F.col("last_price") - F.col("first_price")
+    return per_advert.select(
+        "advert_id", "fetches", "first_seen", "last_seen", "first_price", "last_price",
+        change.alias("change"),
+        F.when(F.col("first_price") > 0, F.lit(100.0) * change / F.col("first_price")).alias("change_pct"),
+    )

@@ -42,6 +42,10 @@ def impute_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.impute_means(tables.read_adverts(spark, tables_dir))
 
 
+def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.price_changes(tables.read_adverts(spark, tables_dir))
+
+
 # Market statistics
 
 
