@@ -421,12 +421,10 @@ def stream_estimate_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dashboard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    metrics, _ = dashboard.dashboard_views(listings(spark, tables_dir),
-                                           tables.read_dashboard_filters(spark, tables_dir))
-    return metrics
+    return dashboard.dashboard_metrics(listings(spark, tables_dir),
+                                       tables.read_dashboard_filters(spark, tables_dir))
 
 
 def dashboard_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    _, pages = dashboard.dashboard_views(listings(spark, tables_dir),
-                                         tables.read_dashboard_filters(spark, tables_dir))
-    return pages
+    return dashboard.dashboard_pages(listings(spark, tables_dir),
+                                     tables.read_dashboard_filters(spark, tables_dir))

@@ -99,23 +99,32 @@ def start_city_prices(fetches: DataFrame, sink: str, checkpoint: str,
 
     def contributions(key, frames, state: GroupState):
         """Retracts an advert's old contribution and adds its new one on a newer fetch."""
-        batch = pd.concat(list(frames), ignore_index=True)
-        newest = batch.loc[batch["ts"].idxmax()]
-        out = []
+        best = None
+        for pdf in frames:
+            ts = pdf["ts"].to_numpy()
+            i = int(ts.argmax())
+            if best is None or ts[i] > best[0]:
+                price = pdf["price"].iat[i]
+                best = (int(ts[i]), pdf["city"].iat[i], None if pd.isna(price) else float(price),
+                        bool(pdf["complete"].iat[i]))
+        if best is None:
+            return
+        cities, dn, dp = [], [], []
         if state.exists:
-            ts, city, price, counted = state.get
-            if newest["ts"] <= ts:
-                return iter([])
+            old_ts, old_city, old_price, counted = state.get
+            if best[0] <= old_ts:
+                return
             if counted:
-                out.append((city, -1, -price))
-        complete = bool(newest["complete"])
-        if complete:
-            out.append((newest["city"], 1, float(newest["price"])))
-        price = float(newest["price"]) if pd.notna(newest["price"]) else None
-        state.update((int(newest["ts"]), newest["city"], price, complete))
-        if not out:
-            return iter([])
-        return iter([pd.DataFrame(out, columns=["city", "dn", "dp"])])
+                cities.append(old_city)
+                dn.append(-1)
+                dp.append(-old_price)
+        if best[3]:
+            cities.append(best[1])
+            dn.append(1)
+            dp.append(best[2])
+        state.update(best)
+        if cities:
+            yield pd.DataFrame({"city": cities, "dn": dn, "dp": dp})
 
     deltas = slim.groupBy("advert_id").applyInPandasWithState(
         contributions,
