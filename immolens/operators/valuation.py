@@ -207,14 +207,14 @@ def request_group(requests: DataFrame) -> Column:
     return segment_key(F.lower("city"), F.lower(unify_property_type("property_type")))
 
 
-def estimate_price_clustered(listings: DataFrame, codes: DataFrame, requests: DataFrame,
-                             seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """Clustered estimates and their comparables for a request table.
+def fit_for_requests(listings: DataFrame, codes: DataFrame, requests: DataFrame,
+                     seed: int = SEED) -> tuple[ClusteredModel, DataFrame]:
+    """Fits the clustered model of every request segment.
 
-    Returns (estimates, comparables), both keyed by request_id.
+    Returns the model and, per segment, the lowest city and type codes among
+    its listings (the codes a request of that segment is scored with).
     """
-    reqs = once(requests)
-    seg = request_segments(listings, reqs)
+    seg = request_segments(listings, once(requests))
     coded = with_codes(train_test_split(seg), codes)
     members = coded.select(
         "group", "listing_id", "city", "property_type", "area", "bedrooms", "bathrooms",
@@ -222,7 +222,17 @@ def estimate_price_clustered(listings: DataFrame, codes: DataFrame, requests: Da
     model = fit_clustered(members, seed=seed)
     seg_codes = members.groupBy("group").agg(F.min("city_code").alias("_cc"),
                                              F.min("type_code").alias("_tc"))
-    return score_clustered(model, seg_codes, reqs)
+    return model, _checkpoint(seg_codes)
+
+
+def estimate_price_clustered(listings: DataFrame, codes: DataFrame, requests: DataFrame,
+                             seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+    """Clustered estimates and their comparables for a request table.
+
+    Returns (estimates, comparables), both keyed by request_id.
+    """
+    model, seg_codes = fit_for_requests(listings, codes, requests, seed)
+    return score_clustered(model, seg_codes, once(requests))
 
 
 def score_clustered(model: ClusteredModel, seg_codes: DataFrame,

@@ -14,7 +14,7 @@ from immolens.operators import (
     cleaning, comparables as comp, dashboard, features, market, recommend, requests, selection, stats,
     valuation,
 )
-from immolens.sources import storage, tables
+from immolens.sources import sinks, storage, tables
 from immolens.streaming import listings as streams
 
 
@@ -27,7 +27,9 @@ def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return listings(spark, tables_dir)
+    """Writes the clean listings as a Parquet table and returns it."""
+    return sinks.written_table(listings(spark, tables_dir),
+                               storage.work_dir(spark, "clean_listings"))
 
 
 def parse_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +37,9 @@ def parse_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_adverts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.rejected_fetches(tables.read_adverts(spark, tables_dir))
+    """Writes the rejected fetches and their reasons to a quarantine table."""
+    rejected = cleaning.rejected_fetches(tables.read_adverts(spark, tables_dir))
+    return sinks.written_table(rejected, storage.work_dir(spark, "quarantine"))
 
 
 def impute_means(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,9 +309,14 @@ def top_cities_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lst, _, _, _, scores = _scores(spark, tables_dir)
-    return recommend.recommend_listings(lst, recommendation_requests(spark, tables_dir),
-                                        recommend.top_types_per_city(scores))
+    """Fits the affinity model once, saves it with its codes, and writes JSON records."""
+    work = storage.work_dir(spark, "recommend_listings")
+    lst, codes, ratings = _affinity(spark, tables_dir)
+    recommend.save_affinity(recommend.fit_affinity(ratings), codes, f"{work}/model")
+    model, saved_codes = recommend.load_affinity(spark, f"{work}/model")
+    top = recommend.top_types_per_city(recommend.affinity_scores(model, saved_codes))
+    recs = recommend.recommend_listings(lst, recommendation_requests(spark, tables_dir), top)
+    return sinks.written_records(recs, f"{work}/recommendations")
 
 
 def unmatched_recommendation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,8 +342,12 @@ def fit_price_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def estimate_price(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valuation.estimate_price(price_model(spark, tables_dir),
-                                    valuation_requests(spark, tables_dir))
+    """Fits every segment forest once, saves them with the codes, writes JSON records."""
+    work = storage.work_dir(spark, "estimate_price")
+    price_model(spark, tables_dir).save(f"{work}/model")
+    model = valuation.PriceModel.load(spark, f"{work}/model")
+    answers = valuation.estimate_price(model, valuation_requests(spark, tables_dir))
+    return sinks.written_records(answers, f"{work}/estimates")
 
 
 def _exact_clusters(spark: SparkSession, tables_dir: str) -> valuation.ClusteredModel:
@@ -368,18 +381,27 @@ def holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.errors.select(*_segment_labels(model.errors), "cluster", "n_train", "n_test", "rmse")
 
 
-def estimate_price_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _clustered_outputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Fits and saves the clustered models once; writes estimates and comparables."""
+    work = storage.work_dir(spark, "estimate_price_clustered")
     lst = listings(spark, tables_dir)
-    estimates, _ = valuation.estimate_price_clustered(
-        lst, features.category_codes(lst), valuation_requests(spark, tables_dir))
-    return estimates
+    reqs = valuation_requests(spark, tables_dir)
+    model, seg_codes = valuation.fit_for_requests(lst, features.category_codes(lst), reqs)
+    model.save(f"{work}/model")
+    sinks.write_table(seg_codes, f"{work}/model/segment_codes")
+    loaded = valuation.ClusteredModel.load(spark, f"{work}/model")
+    estimates, comparables_ = valuation.score_clustered(
+        loaded, spark.read.parquet(f"{work}/model/segment_codes"), reqs)
+    return (sinks.written_records(estimates, f"{work}/estimates"),
+            sinks.written_records(comparables_, f"{work}/comparables"))
+
+
+def estimate_price_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _clustered_outputs(spark, tables_dir)[0]
 
 
 def clustered_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lst = listings(spark, tables_dir)
-    _, comparables = valuation.estimate_price_clustered(
-        lst, features.category_codes(lst), valuation_requests(spark, tables_dir))
-    return comparables
+    return _clustered_outputs(spark, tables_dir)[1]
 
 
 # Streams: each run keeps its sink and progress in a new folder under the
