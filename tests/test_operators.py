@@ -241,3 +241,18 @@ def test_price_quantiles_within_rank_bounds(spark):
         target = q * n
         assert first - (0.01 * n + 1) <= target <= last + (0.01 * n + 1)
     assert row.p25 <= row.p50 <= row.p75 and row.n == n
+
+
+def test_word_matching_paths_agree(spark, monkeypatch):
+    from immolens.operators import dashboard
+    df = listings(spark, [(1, "Fès", "Centre", "villa&riad", "vendre", 1250000.0, 120, 2.5, 1.0),
+                          (2, "Rabat", "Agdal", "maisons", "louer", 9000.0, 90, 3.0, 1.0),
+                          (3, "Salé", "Hay Salam", "appartements", "vendre", 700000.0, 75, 2.0, 1.0)])
+    df = df.withColumn("title", F.lit("Belle villa avec piscine")).withColumn("posted", F.lit("2024-01-01"))
+    vocab = spark.createDataFrame([(w,) for w in ["villa", "ll", "salé", "9000", "2.5", "absent", "a"]], "word string")
+    inline = sorted(map(tuple, dashboard.word_matches(df, vocab).collect()))
+    monkeypatch.setattr(dashboard, "INLINE_VOCABULARY", 0)
+    automaton = sorted(map(tuple, dashboard.word_matches(df, vocab).collect()))
+    assert inline == automaton
+    assert (3, "salé") in inline and (1, "2.5") in inline and (2, "9000") in inline
+    assert not any(w == "absent" for _, w in inline)
