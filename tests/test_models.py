@@ -57,7 +57,10 @@ def test_forest_single_row_group_is_a_leaf(spark):
     assert forest.predict(nodes, q).first()["prediction"] == pytest.approx(42.0)
 
 
-def test_kmeans_laws(spark):
+@pytest.mark.parametrize("in_tasks", [True, False])
+def test_kmeans_laws(spark, monkeypatch, in_tasks):
+    if not in_tasks:
+        monkeypatch.setattr(kmeans, "SMALL_GROUP_POINTS", 0)
     rnd = random.Random(5)
     pts = [("g1", i, [rnd.gauss(c, 0.3), rnd.gauss(-c, 0.3)]) for i, c in enumerate([0, 3, 6] * 40)]
     pts += [("g2", 1000 + i, [float(i % 4), 0.0]) for i in range(12)]
