@@ -35,6 +35,7 @@ SCRIPT_STARTS = {
     0xFB50: "arabic", 0xFE00: "other", 0xFE70: "arabic", 0xFF00: "latin", 0xFF66: "kana", 0x10000: "other",
 }
 SCRIPTS = sorted(set(SCRIPT_STARTS.values()))
+SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("lang", pa.string())]))
 _STARTS = np.array(list(SCRIPT_STARTS))
 _START_SCRIPT = np.array([SCRIPTS.index(s) for s in SCRIPT_STARTS.values()])
 
@@ -90,6 +91,8 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
 
 def identify(model: LanguageModel, texts: list[str]) -> list[pa.Array]:
     """The language, its share of the letters and the spans of each text."""
+    if not model.languages:
+        return [pa.array([UNKNOWN] * len(texts)), pa.array(np.zeros(len(texts))), pa.array([[]] * len(texts), SPANS)]
     words = split_words(texts)
     lengths = np.bincount(words.doc, minlength=len(texts))
     label = best_path(model.word_scores(words), lengths, SWITCH_PENALTY)
@@ -119,8 +122,8 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", documents: int = TRA
     """Learns from rows with text and lang; rows without either are passed over.
 
     Of more than ``documents`` rows a sample is read. What reaches the driver is
-    one count per language and trigram or script. Raises ValueError if no row is
-    labelled.
+    one count per language and trigram or script. If no row is labelled, the
+    model knows no language.
     """
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sample = bounded_sample(labelled, documents, key).select("lang", "text")
@@ -141,7 +144,7 @@ def fit_languages(labelled: DataFrame, key: str = "doc_id", documents: int = TRA
     counted = (sample.mapInArrow(count, "lang string, item int, n long")
                .groupBy("lang", "item").agg(F.sum("n").alias("n")).toPandas())
     if counted.empty:
-        raise ValueError("no labelled document to learn languages from")
+        return LanguageModel([], np.zeros((0, GRAMS), np.float32), np.zeros((0, len(SCRIPTS)), bool))
     table = counted.pivot(index="lang", columns="item", values="n").reindex(
         columns=range(GRAMS + len(SCRIPTS) + 1)).fillna(0)
     table = table.sort_values([GRAMS + len(SCRIPTS), "lang"], ascending=[False, True])

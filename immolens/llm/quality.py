@@ -125,12 +125,13 @@ def fit_quality(trusted: DataFrame, unlabelled: DataFrame, prior: float, key: st
                 documents: int = TRAINING_DOCUMENTS) -> QualityModel:
     """Learns from trusted and unlabelled texts; ``prior`` is the share of good texts among the unlabelled.
 
-    Of more than ``documents`` rows of either kind, a sample is read. Raises
-    ValueError if either is empty.
+    Of more than ``documents`` rows of either kind, a sample is read. If either
+    is empty, every text gets the score 0.5.
     """
     positives, mixed = (statistics_of(bounded_sample(x, documents, key)) for x in (trusted, unlabelled))
     if not len(positives) or not len(mixed):
-        raise ValueError("quality is learned from trusted and unlabelled documents; one of them is empty")
+        width = text_statistics([""]).shape[1]
+        return QualityModel(np.zeros(width), np.ones(width), [np.zeros((width, 1)), np.zeros(1), np.zeros(1), np.zeros(())])
     return fit_network(positives, mixed, prior)
 
 

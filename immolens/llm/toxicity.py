@@ -123,8 +123,6 @@ def telling_features(labelled: DataFrame) -> np.ndarray:
                     names=["feature", "bad", "good"])
 
     totals = labelled.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).first()
-    if not totals.bad or not totals.good:
-        raise ValueError("toxicity is learned from toxic and clean documents; one of them is missing")
     lift = (F.col("bad") + 0.5) / (F.col("good") + 0.5) * (totals.good + 1) / (totals.bad + 1)
     chosen = (
         labelled.mapInArrow(count, "feature long, bad long, good long")
@@ -179,14 +177,16 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id") -> ToxicityModel:
     """Learns from rows of (key, text, toxic); rows with a null are passed over.
 
     Reads at most ``VOCABULARY_DOCUMENTS`` documents for the telling words and
-    ``TAGGED_DOCUMENTS`` of each class for the tagger. Raises ValueError if a
-    class is missing.
+    ``TAGGED_DOCUMENTS`` of each class for the tagger. If a class is missing,
+    no text is toxic.
     """
     labelled = labelled.select(key, "text", "toxic").dropna()
+    sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    if len(sizes) < 2:
+        return ToxicityModel(np.array([1], np.uint64), np.array([0.0, -30.0]), np.zeros((2, 2)), np.array([0.0, 0, 0, -30]))
     features = telling_features(bounded_sample(labelled, VOCABULARY_DOCUMENTS, key).select("text", "toxic"))
     if not len(features):
         features = np.array([1], np.uint64)     # no telling word: every document gets the base rate
-    sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     rows = [r for c in (0, 1) for r in bounded_sample(labelled.where(F.col("toxic") == c), TAGGED_DOCUMENTS, key).collect()]
     texts, toxic = [r.text for r in rows], np.array([r.toxic for r in rows])
     model = fit_tagger(features, texts, toxic)
