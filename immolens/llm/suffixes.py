@@ -28,7 +28,7 @@ LEAST_BYTES = 200
 GRAM_BYTES = 32
 CHUNK_BYTES = 2_000_000         # text hashed at once
 LONGEST_STRETCH = 4_096         # string starts per stretch
-SORTED_BYTES = 1_000_000        # text per suffix array, or one gram's stretches if they are longer
+SORTED_BYTES = 500_000          # text per suffix array, or one gram's stretches if they are longer
 CROWDED = 20_000                # different stretches with one gram that are compared by hash instead
 
 _BYTE_VALUES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -132,17 +132,14 @@ def two_stage_order(data: bytes, wanted: np.ndarray) -> np.ndarray:
     # a falling suffix also needs those after it, down to the first rising one or the end
     stops = np.append(np.flatnonzero(rising), n - 1)
     stop = stops[np.searchsorted(stops, wanted)]
-    change = np.zeros(n + 1, np.int32)
-    np.add.at(change, wanted, 1)
-    np.add.at(change, stop + 1, -1)
-    needed |= np.cumsum(change[:-1]) > 0
+    needed |= np.cumsum(np.bincount(wanted, minlength=n + 1) - np.bincount(stop + 1, minlength=n + 1))[:n] > 0
     sources = np.flatnonzero(needed & rising)
     ordered = np.array(sorted(sources.tolist(), key=lambda i: data[i:i + LEAST_BYTES]), np.int64)
     risen = np.split(ordered, np.searchsorted(text[ordered], np.arange(1, 256)))
     fallen: list[list[np.ndarray]] = [[] for _ in range(256)]
     if needed[n - 1]:
         fallen[text[n - 1]].append(np.array([n - 1]))
-    out = []
+    out, nothing = [], np.zeros(0, np.int64)
 
     def induce(found: np.ndarray, byte: int) -> np.ndarray:
         """Hands on the falling suffixes one byte earlier; returns those of the same bucket."""
@@ -151,22 +148,23 @@ def two_stage_order(data: bytes, wanted: np.ndarray) -> np.ndarray:
         first = text[before]
         same = before[first == byte]
         before, first = before[first != byte], first[first != byte]
-        by_bucket = np.argsort(first, kind="stable")
-        buckets, begin = np.unique(first[by_bucket], return_index=True)
-        for bucket, part in zip(buckets.tolist(), np.split(before[by_bucket], begin[1:])):
-            fallen[bucket].append(part)
+        if len(before):
+            by_bucket = np.argsort(first, kind="stable")
+            before, first = before[by_bucket], first[by_bucket]
+            edges = [0, *(np.flatnonzero(np.diff(first)) + 1).tolist(), len(first)]
+            for a, b in zip(edges[:-1], edges[1:]):
+                fallen[first[a]].append(before[a:b])
         return same
 
     for byte in range(256):
-        waiting = fallen[byte]
-        for part in waiting:        # grows while it is read
-            if len(same := induce(part, byte)):
-                waiting.append(same)
-        out += waiting
+        found = np.concatenate(fallen[byte]) if fallen[byte] else nothing
+        while len(found):
+            out.append(found)
+            found = induce(found, byte)
         if len(risen[byte]):
-            induce(risen[byte], byte)
             out.append(risen[byte])
-    order = np.concatenate(out) if out else np.zeros(0, np.int64)
+            induce(risen[byte], byte)
+    order = np.concatenate([nothing, *out])
     chosen = np.zeros(n, bool)
     chosen[wanted] = True
     return order[chosen[order]]
