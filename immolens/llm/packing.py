@@ -12,8 +12,11 @@ that length.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_left, insort
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 PATTERNS = 6_000        # patterns offered to the fit
 FIT_STEPS = 400
-CACHED_WORDS = 400_000  # words whose tokens a task keeps
+CACHED_WORDS = 500_000  # words whose tokens a Python worker keeps
 
 Pattern = tuple[int, ...]
 
@@ -176,27 +179,59 @@ class Places:
 # Tokens
 
 
+# Byte-level models spell bytes as characters: those that Latin-1 cannot print are numbered from 256 on.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_HIDDEN_BYTES)}
+# How the tokenizer splits lower-case text. It holds for text without the characters below: those past Latin
+# may have several forms, fractions and raised digits are no digits to Python, and separators no space to others.
+PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+NOT_PLAIN = re.compile("[\x1c-\x1f\u00b2\u00b3\u00b9\u00bc-\u00be\u0250-\U0010ffff]")
+SPECIAL = "<|"      # begins special tokens
+SPACE = re.compile(r"[^\S\x1c-\x1f]+")
+
+
 class WordTokens(dict):
-    """Token ids of words as little-endian 32-bit bytes, encoded when first asked for.
+    """Token ids of word parts as little-endian 32-bit bytes, encoded when first asked for.
 
-    For tokenizers that split at white space: a text's ids are its words' ids.
+    For a lower-casing byte-level tokenizer that splits at white space. The
+    parts of plain Latin text are given straight to its model. Other words go through the whole tokenizer one by one.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.other_words: dict[str, bytes] = {}
+
+    def __missing__(self, part: str) -> bytes:
+        spelled = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = self[part] = self.as_bytes([token.id for token in self.model.tokenize(spelled)])
+        return ids
+
+    @staticmethod
+    def as_bytes(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def word(self, word: str) -> bytes:
+        if not NOT_PLAIN.search(word) and SPECIAL not in word:
+            return b"".join(map(self.__getitem__, PART.findall(word.lower())))
+        if word not in self.other_words:
+            self.other_words[word] = self.as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        return self.other_words[word]
+
+    def ids(self, text: str) -> bytes:
+        for known in (self, self.other_words):
+            if len(known) > CACHED_WORDS:
+                known.clear()
+        if NOT_PLAIN.search(text) or SPECIAL in text:
+            return b"".join(map(self.word, SPACE.split(text)))
+        return b"".join(map(self.__getitem__, PART.findall(text.lower())))
 
-    def learn(self, words: list[str]) -> None:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        new = list(set(words) - self.keys())
-        for begin in range(0, len(new), 10_000):
-            part = new[begin:begin + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self[word] = np.array(found.ids, "<u4").tobytes()
 
-    def ids(self, words: list[str]) -> bytes:
-        return b"".join(map(self.__getitem__, words))
+@cache
+def word_tokens(path: str) -> WordTokens:
+    """One per Python worker; its words serve all tasks that run there."""
+    return WordTokens(path)
 
 
 def pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -209,14 +244,12 @@ def pieces(documents: DataFrame, tokenizer_path: str, sequence_tokens: int = SEQ
     width = 4 * sequence_tokens
 
     def cut(batches):
-        known = WordTokens(tokenizer_path)
+        known = word_tokens(tokenizer_path)
         for batch in batches:
             for begin, texts in in_chunks(batch.column("text").to_pylist()):
-                split = [text.split() for text in texts]
-                known.learn([word for words in split for word in words])
                 row, start, length, checksum = [], [], [], []
-                for i, words in enumerate(split):
-                    ids = known.ids(words) + end
+                for i, text in enumerate(texts):
+                    ids = known.ids(text) + end
                     for at in range(0, len(ids), width):
                         part = ids[at:at + width]
                         row.append(begin + i)
