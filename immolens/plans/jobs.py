@@ -409,7 +409,10 @@ def clustered_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_source(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
-    return streams.read_stream(spark, tables_dir, schema, file_glob=f"{name}.parquet")
+    """The table, one file or a folder of files, as a stream; a missing table is an error."""
+    spark.read.parquet(tables.table_path(tables_dir, name))
+    # A plain path must be a folder for a stream; a pattern may match a file too.
+    return streams.read_stream(spark, tables.table_path(tables_dir, f"[{name[0]}]{name[1:]}"), schema)
 
 
 def stream_current_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

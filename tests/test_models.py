@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from comparing import tables_dir
 from immolens.operators import forest, kmeans, prefix, recommend, valuation
 from immolens.plans import jobs
 

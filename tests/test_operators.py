@@ -256,3 +256,9 @@ def test_word_matching_paths_agree(spark, monkeypatch):
     assert inline == automaton
     assert (3, "salé") in inline and (1, "2.5") in inline and (2, "9000") in inline
     assert not any(w == "absent" for _, w in inline)
+
+
+def test_very_large_numbers_are_written_out(spark):
+    df = spark.createDataFrame([(1e29,), (1200.0,), (85.5,), (0.0,), (1e50,)], "x double")
+    assert [r[0] for r in df.select(selection.plain_number(F.col("x"))).collect()] == [
+        "1" + "0" * 29, "1200", "85.5", "0", "1.0E50"]

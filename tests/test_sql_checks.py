@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, duck, tables_dir
+from comparing import assert_same_rows, duck, tables_dir
 from immolens.plans import jobs, sql_checks
 
 NAMES = sql_checks.available()

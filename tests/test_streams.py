@@ -6,9 +6,11 @@ the query is stopped and restarted between files.
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from comparing import tables_dir
 from immolens.operators import market, upsert
 from immolens.plans import jobs
 from immolens.sources import csv_adverts, tables
@@ -94,3 +96,12 @@ def test_market_on_stream_output_equals_batch(spark, scratch_dir):
     want = {r.city: r.avg_price for r in jobs.avg_price_by_city(spark, tables_dir("sf0.001")).collect()}
     assert got.keys() == want.keys()
     assert all(abs(got[c] - want[c]) <= 1e-9 * max(1.0, abs(want[c])) for c in want)
+
+
+def test_streams_read_tables_stored_as_several_files(spark, scratch_dir):
+    adverts = spark.read.parquet(tables.table_path(tables_dir("sf0.001"), "adverts"))
+    adverts.repartition(3).write.parquet(tables.table_path(scratch_dir, "adverts"))
+    got, want = jobs.stream_current_listings(spark, scratch_dir), jobs.clean_listings(spark, tables_dir("sf0.001"))
+    assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    with pytest.raises(AnalysisException):
+        jobs.stream_current_listings(spark, f"{scratch_dir}/nowhere")
