@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolens.llm.words import bounded_sample, fold, map_texts, split_words
+from immolens.llm.words import bounded_sample, fold, labelled_sample, map_texts, split_words
 from immolens.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 20_000     # at most so many trusted and so many unlabelled documents are learned from
@@ -149,7 +149,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold("doc_id", 4) == 2
     labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "quality")
     prior = labels.agg(F.avg("quality")).first()[0]
-    trusted = documents.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    trusted = labelled_sample(documents, labels.where("quality = 1"), TRAINING_DOCUMENTS)
     model = fit_quality(trusted, documents.where(~held_out), prior)
     return score_quality(documents.withColumn("held_out", held_out), model).withColumn(
         "predicted", (F.col("score") >= THRESHOLD).cast("int"))

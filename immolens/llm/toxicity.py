@@ -16,11 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from immolens.llm.words import Words, bounded_sample, fold, in_chunks, in_step, map_texts, split_words
+from immolens.llm.words import Words, bounded_sample, fold, in_chunks, in_step, labelled_sample, map_texts, split_words
 from immolens.sources.tables import read_table
 
 VOCABULARY_DOCUMENTS = 20_000   # at most so many labelled documents are searched for telling words
-TAGGED_DOCUMENTS = 1_500        # at most so many documents of each class train the tagger
+TAGGED_DOCUMENTS = 300          # at most so many documents of each class train the tagger
 THRESHOLD = 0.5
 PREFIXES = (3, 4, 5, 6, 7, 8)   # letters from a word's beginning that are features of their own
 LEAST_SHARE, LEAST_DOCUMENTS = 0.015, 3     # of the toxic documents must have a telling feature
@@ -58,7 +58,7 @@ class ToxicityModel:
         """(word, feature): where the word's features are in ``features``, len(features) if they are not."""
         found = word_features(words)
         at = np.minimum(np.searchsorted(self.features, found), len(self.features) - 1)
-        return np.where(self.features[at] == found, at, len(self.features))
+        return np.where(self.features[at] == found, at, len(self.features)).astype(np.int16)
 
     def odds(self, positions: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
         """Of toxic against clean for each word: from itself, from the words up to it, from those after it."""
@@ -113,11 +113,11 @@ def telling_features(labelled: DataFrame) -> np.ndarray:
             for begin, texts in in_chunks(batch.column("text").to_pylist()):
                 words = split_words(texts)
                 found = word_features(words)
-                pairs = np.unique(np.column_stack([np.repeat(words.doc.astype(np.uint64), found.shape[1]), found.ravel()]), axis=0) \
-                    if len(found) else np.zeros((0, 2), np.uint64)
-                pairs = pairs[pairs[:, 1] > 0]
-                feature, place = np.unique(pairs[:, 1], return_inverse=True)
-                bad = np.bincount(place, toxic[begin + pairs[:, 0].astype(int)], len(feature)).astype(np.int64)
+                document = np.repeat(words.doc.astype(np.uint64), found.shape[1])
+                once = np.unique((found.ravel() ^ document) * _STEP + document, return_index=True)[1]     # per document
+                once = once[found.ravel()[once] > 0]
+                feature, place = np.unique(found.ravel()[once], return_inverse=True)
+                bad = np.bincount(place, toxic[begin + document[once].astype(int)], len(feature)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(feature.view(np.int64)), pa.array(bad), pa.array(np.bincount(place, minlength=len(feature)) - bad)],
                     names=["feature", "bad", "good"])
@@ -226,6 +226,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = fold("doc_id", 5) == 0
     labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity(documents.join(labels, "doc_id"))
+    model = fit_toxicity(labelled_sample(documents, labels, VOCABULARY_DOCUMENTS))
     return score_toxicity(documents.withColumn("held_out", held_out), model).select(
         "doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "toxic_spans")

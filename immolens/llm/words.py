@@ -14,6 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from immolens.sources.sinks import written_table
+from immolens.sources.storage import work_dir
+
 CHUNK_CHARS = 4_000_000     # texts scored at once; a longer text is a chunk of its own
 
 # Tables cover planes 0 and 1. Later planes hold Han characters almost only and count as one of them.
@@ -126,3 +129,12 @@ def bounded_sample(df: DataFrame, rows: int, key: str) -> DataFrame:
 def fold(key: str, folds: int) -> Column:
     """The fold, 0 to ``folds`` - 1, that a key belongs to."""
     return F.pmod(F.crc32(F.col(key).cast("string")), F.lit(folds))
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, rows: int, key: str = "doc_id") -> DataFrame:
+    """``documents`` with their labels, for about ``rows`` labels at most, stored for repeated reading.
+
+    The labels are sampled first, so what is broadcast has at most that many rows.
+    """
+    chosen = F.broadcast(bounded_sample(labels, rows, key))
+    return written_table(documents.join(chosen, key), work_dir(documents.sparkSession, "labelled-sample"))
