@@ -7,13 +7,14 @@ only when every public field is present.
 
 Scale notes: the latest fetch is a single aggregation keyed by ``advert_id``
 with a map-side partial phase, so repeats and re-fetches collapse before the
-shuffle; ``advert_id`` has no hot key. Parsing runs after that reduction, once
-per advert. Everything is built-in expressions inside whole-stage codegen.
+shuffle; ``advert_id`` has no hot key. Fetches are parsed and checked for
+completeness before it, and each column is aggregated on its own, so a query
+shuffles only the columns it uses: mean prices move no titles or links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from immolens.functions.parsing import (
@@ -56,15 +57,15 @@ def parse_fields(adverts: DataFrame) -> DataFrame:
     )
 
 
-def latest_fetches(adverts: DataFrame) -> DataFrame:
-    """One row per advert: its fetch with the greatest ``scraped_at``.
+def latest_fetches(adverts: DataFrame, *keys: str) -> DataFrame:
+    """One row per advert, and per value of ``keys``: its fetch with the greatest ``scraped_at``.
 
-    Rows equal in ``advert_id`` and ``scraped_at`` are copies, so the tie-break
-    of the struct comparison on the remaining fields never changes the result.
+    Rows equal in ``advert_id`` and ``scraped_at`` are copies, so it does not
+    matter which of them a column is taken from.
     """
-    rest = [c for c in adverts.columns if c != "advert_id"]
-    latest = F.max(F.struct(*[F.col(c) for c in rest])).alias("latest")
-    return adverts.groupBy("advert_id").agg(latest).select("advert_id", "latest.*")
+    group = ["advert_id", *keys]
+    newest = [F.max_by(c, "scraped_at").alias(c) for c in adverts.columns if c not in group]
+    return adverts.groupBy(*group).agg(*newest).select(adverts.columns)
 
 
 def is_complete(df: DataFrame) -> Column:
@@ -91,13 +92,20 @@ def to_listings(parsed: DataFrame) -> DataFrame:
     )
 
 
+def latest_complete(parsed: DataFrame, *keys: str) -> DataFrame:
+    """The latest of the parsed fetches per advert and ``keys``, where that one is complete."""
+    flagged = parsed.withColumn("complete", is_complete(parsed))
+    return latest_fetches(flagged, *keys).where("complete").select(
+        *keys, F.col("advert_id").alias("listing_id"), *LISTING_COLUMNS[1:])
+
+
 def clean_listings(adverts: DataFrame) -> DataFrame:
     """The current clean listings: latest fetch per advert, parsed, complete.
 
     An advert whose latest fetch is incomplete is dropped even when an older
     fetch was complete. City, district and deal keep their spelling.
     """
-    return to_listings(parse_fields(latest_fetches(adverts)))
+    return latest_complete(parse_fields(adverts))
 
 
 def write_listings(listings: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -162,7 +170,7 @@ def impute_means(adverts: DataFrame) -> DataFrame:
     The per-segment means are one small aggregate (one row per segment label
     pair) broadcast back to the adverts, so no segment is gathered in one task.
     """
-    parsed = parse_fields(latest_fetches(adverts))
+    parsed = latest_fetches(parse_fields(adverts))
     kept = parsed.where(
         F.col("price").isNotNull() & ~F.isnan("price")
         & F.col("city").isNotNull() & F.col("property_type").isNotNull()
@@ -208,3 +216,42 @@ def price_changes(adverts: DataFrame) -> DataFrame:
         change.alias("change"),
         F.when(F.col("first_price") > 0, F.lit(100.0) * change / F.col("first_price")).alias("change_pct"),
     )
+
+
+def price_cut_share_by_segment(adverts: DataFrame) -> DataFrame:
+    """Share of re-fetched listings per city and type that now ask less than at first.
+
+    The first price is that of the earliest fetch with a price. A listing counts
+    as re-fetched when that fetch is older than its latest one.
+    """
+    parsed = parse_fields(adverts)
+    priced_at = F.when(F.col("price").isNotNull(), F.col("scraped_at"))
+    latest = [F.max_by(c, "scraped_at").alias(c) for c in ("city", "property_type", "complete")]
+    per_advert = parsed.withColumn("complete", is_complete(parsed)).groupBy("advert_id").agg(
+        *latest,
+        F.max_by("price", "scraped_at").alias("last_price"),
+        F.min_by("price", priced_at).alias("first_price"),
+        F.max("scraped_at").alias("last_seen"),
+        F.min(priced_at).alias("first_priced"),
+    )
+    refetched = per_advert.where(F.col("complete") & (F.col("first_priced") < F.col("last_seen")))
+    counts = refetched.groupBy("city", "property_type").agg(
+        F.count(F.lit(1)).alias("n_refetched"),
+        F.count_if(F.col("last_price") < F.col("first_price")).alias("n_cut"))
+    return counts.withColumn("cut_share", F.lit(100.0) * F.col("n_cut") / F.col("n_refetched"))
+
+
+def monthly_price_trend(adverts: DataFrame) -> DataFrame:
+    """Adverts and mean price per month, city, type and deal, next to the month before.
+
+    Each UTC month is cleaned on its own: an advert counts in every month it was
+    fetched in, as its latest fetch of that month shows it.
+    """
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("scraped_at") / 86_400).cast("int"))
+    fetches = parse_fields(adverts).withColumn("month", F.trunc(day, "month"))
+    segment = ["city", "property_type", "deal"]
+    months = latest_complete(fetches, "month").groupBy("month", *segment).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("price").alias("avg_price"))
+    by_month = Window.partitionBy(*segment).orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    return months.withColumn("previous_avg_price", F.when(follows, F.lag("avg_price").over(by_month)))

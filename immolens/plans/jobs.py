@@ -50,6 +50,14 @@ def price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.price_changes(tables.read_adverts(spark, tables_dir))
 
 
+def price_cut_share_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.price_cut_share_by_segment(tables.read_adverts(spark, tables_dir))
+
+
+def monthly_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cleaning.monthly_price_trend(tables.read_adverts(spark, tables_dir))
+
+
 # Market statistics
 
 
@@ -268,6 +276,10 @@ def comparable_price_density(spark: SparkSession, tables_dir: str) -> DataFrame:
                                small_groups=False)
 
 
+def listing_price_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comp.listing_price_position(listings(spark, tables_dir))
+
+
 # Recommendations
 
 
@@ -311,14 +323,31 @@ def top_cities_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits the affinity model once, saves it with its codes, and writes JSON records."""
     work = storage.work_dir(spark, "recommend_listings")
-    lst, codes, ratings = _affinity(spark, tables_dir)
-    recommend.save_affinity(recommend.fit_affinity(ratings), codes, f"{work}/model")
-    model, saved_codes = recommend.load_affinity(spark, f"{work}/model")
-    top = recommend.top_types_per_city(recommend.affinity_scores(model, saved_codes))
-    recs = recommend.recommend_listings(lst, recommendation_requests(spark, tables_dir), top)
+    recs = _recommended(listings(spark, tables_dir), recommendation_requests(spark, tables_dir), f"{work}/model")
     return sinks.written_records(recs, f"{work}/recommendations")
 
 
+def _recommended(lst: DataFrame, asked: DataFrame, model_dir: str) -> DataFrame:
+    """Recommendations from ``lst`` by an affinity model of its own, saved in ``model_dir``."""
+    codes = features.category_codes(lst)
+    recommend.save_affinity(recommend.fit_affinity(recommend.affinity_ratings(lst, codes)), codes, model_dir)
+    model, saved_codes = recommend.load_affinity(lst.sparkSession, model_dir)
+    top = recommend.top_types_per_city(recommend.affinity_scores(model, saved_codes))
+    return recommend.recommend_listings(lst, asked, top)
+
+
+def recommend_listings_by_deal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rents and sales recommended apart, each ranked by its own affinity model."""
+    work = storage.work_dir(spark, "recommend_listings_by_deal")
+    lst = sinks.written_table(listings(spark, tables_dir), f"{work}/listings")
+    asked = recommendation_requests(spark, tables_dir)
+    rents, sales = (
+        _recommended(lst.where(F.col("deal") == deal), asked, f"{work}/{deal}").withColumn("deal", F.lit(deal))
+        for deal in ("louer", "vendre"))
+    return rents.unionByName(sales).select(
+        "request_id", "listing_id", "deal", "property_type", "price", "bedrooms", "score", "rank", "match_score")
+
+
 def unmatched_recommendation_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, codes, ratings = _affinity(spark, tables_dir)
     return recommend.unmatched_recommendation_requests(

@@ -1,5 +1,6 @@
 """Reading the test tables and comparing results with expected rows."""
 
+import datetime as dt
 import math
 import os
 
@@ -36,6 +37,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
+    if type(v) is dt.date:      # DuckDB hands dates to pandas as timestamps at midnight
+        return pd.Timestamp(v)
     return v
 
 

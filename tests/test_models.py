@@ -142,6 +142,15 @@ def test_recommendations_are_affordable_rows(spark):
     assert per_request.where(F.col("t") > 5).count() == 0
 
 
+def test_recommendations_by_deal_keep_rents_and_sales_apart(spark):
+    d = tables_dir("sf0.001")
+    recs = jobs.recommend_listings_by_deal(spark, d).cache()
+    listed = jobs.listings(spark, d).select("listing_id", "deal")
+    assert recs.count() > 0 and recs.join(listed, ["listing_id", "deal"], "left_anti").count() == 0
+    assert recs.groupBy("request_id", "listing_id").count().where("count > 1").count() == 0
+    assert recs.groupBy("request_id", "deal").agg(F.countDistinct("property_type").alias("t")).where("t > 5").count() == 0
+
+
 def test_estimates_respect_segment_range_and_reload(spark, scratch_dir):
     d = tables_dir("sf0.01")
     lst = jobs.listings(spark, d)

@@ -66,6 +66,50 @@ def test_clean_listings_latest_fetch_and_completeness(spark):
     assert got == {1: (90.0, "villa&riad"), 3: (100.0, "villa&riad")}
 
 
+def test_mean_prices_shuffle_no_long_texts(spark):
+    log = spark.createDataFrame([_fetch(1, 1)], ADVERT_SCHEMA)
+    plan = cleaning.clean_listings(log).groupBy("city").agg(F.avg("price"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "max_by(price" in plan and "max_by(title" not in plan and "max_by(url" not in plan
+
+
+def test_price_cut_share_counts_refetched_listings(spark):
+    rows = [
+        _fetch(1, 1, price="120 DH"), _fetch(1, 2, price="10 DH"), _fetch(1, 3, price="90 DH"),     # cut
+        _fetch(2, 1), _fetch(2, 1),                                                                 # a repeat only
+        _fetch(3, 1, price=None), _fetch(3, 2, district=None), _fetch(3, 4),                        # same price
+        _fetch(4, 1, price=None), _fetch(4, 2),                                                     # priced once
+        _fetch(5, 1), _fetch(5, 2, price="50 DH", district=None),                                   # now incomplete
+    ]
+    out = cleaning.price_cut_share_by_segment(spark.createDataFrame(rows, ADVERT_SCHEMA))
+    assert [tuple(r) for r in out.collect()] == [("Rabat", "villa&riad", 2, 1, 50.0)]
+
+
+def test_monthly_price_trend_looks_one_month_back(spark):
+    def at(moment, advert_id, price):
+        row = _fetch(advert_id, 1, price=price)
+        return (row[0], moment, *row[2:])
+
+    rows = [
+        at(dt.datetime(2023, 12, 31, 23, 59), 1, "100 DH"), at(dt.datetime(2024, 1, 1), 1, "80 DH"),
+        at(dt.datetime(2024, 1, 31), 1, "60 DH"), at(dt.datetime(2024, 1, 5), 2, "40 DH"),
+        at(dt.datetime(2024, 3, 1), 1, "30 DH"),
+    ]
+    out = cleaning.monthly_price_trend(spark.createDataFrame(rows, ADVERT_SCHEMA)).orderBy("month").collect()
+    assert [(r.month, r.n, r.avg_price, r.previous_avg_price) for r in out] == [
+        (dt.date(2023, 12, 1), 1, 100.0, None), (dt.date(2024, 1, 1), 2, 50.0, 100.0), (dt.date(2024, 3, 1), 1, 30.0, None)]
+
+
+def test_listing_price_position(spark):
+    def listing(listing_id, price, area, deal="vendre"):
+        return (listing_id, "Rabat", "Centre", "studios", deal, price, area, 1.0, 1.0)
+
+    rows = [listing(1, 100.0, 50), listing(2, 100.0, 70), listing(3, 40.0, 30), listing(4, 7.0, 71), listing(5, 9.0, 50, "louer")]
+    out = comparables.listing_price_position(listings(spark, rows)).orderBy("listing_id").collect()
+    assert [tuple(r) for r in out] == [
+        (1, 100.0, 2, 70.0, 1, 1), (2, 100.0, 2, 53.5, 1, 1), (3, 40.0, 1, 100.0, 0, 0),
+        (4, 7.0, 1, 100.0, 0, 0), (5, 9.0, 0, None, 0, 0)]
+
+
 def test_rejected_fetches_report_reasons_once(spark):
     rows = [_fetch(2, 2, district=None, area="120m²"), _fetch(2, 2, district=None, area="120m²"), _fetch(4, 1)]
     out = cleaning.rejected_fetches(spark.createDataFrame(rows, ADVERT_SCHEMA)).collect()

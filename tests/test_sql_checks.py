@@ -17,7 +17,9 @@ def test_job_matches_sql(spark, name):
 
 @pytest.mark.parametrize("name", ["clean_listings", "market_report", "deal_share_by_type",
                                   "dashboard_metrics", "dashboard_page", "impute_means",
-                                  "comparable_price_histogram", "category_codes"])
+                                  "comparable_price_histogram", "category_codes",
+                                  "price_cut_share_by_segment", "monthly_price_trend",
+                                  "listing_price_position"])
 def test_odd_tables(spark, name):
     job = getattr(jobs, name)
     expected = duck("odd").execute(sql_checks.check_sql(name)).df()
