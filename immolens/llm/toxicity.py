@@ -20,7 +20,7 @@ from immolens.llm.words import Words, bounded_sample, fold, in_chunks, in_step,
 from immolens.sources.tables import read_table
 
 VOCABULARY_DOCUMENTS = 20_000   # at most so many labelled documents are searched for telling words
-TAGGED_DOCUMENTS = 300          # at most so many documents of each class train the tagger
+TAGGED_DOCUMENTS = 600          # about so many documents of each class train the tagger
 THRESHOLD = 0.5
 PREFIXES = (3, 4, 5, 6, 7, 8)   # letters from a word's beginning that are features of their own
 LEAST_SHARE, LEAST_DOCUMENTS = 0.015, 3     # of the toxic documents must have a telling feature
@@ -176,7 +176,7 @@ def fit_documents(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -
 def fit_toxicity(labelled: DataFrame, key: str = "doc_id") -> ToxicityModel:
     """Learns from rows of (key, text, toxic); rows with a null are passed over.
 
-    Reads at most ``VOCABULARY_DOCUMENTS`` documents for the telling words and
+    Reads about ``VOCABULARY_DOCUMENTS`` documents at most for the telling words and
     ``TAGGED_DOCUMENTS`` of each class for the tagger. If a class is missing,
     no text is toxic.
     """
@@ -184,10 +184,11 @@ def fit_toxicity(labelled: DataFrame, key: str = "doc_id") -> ToxicityModel:
     sizes = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.array([1], np.uint64), np.array([0.0, -30.0]), np.zeros((2, 2)), np.array([0.0, 0, 0, -30]))
-    features = telling_features(bounded_sample(labelled, VOCABULARY_DOCUMENTS, key).select("text", "toxic"))
+    features = telling_features(bounded_sample(labelled, VOCABULARY_DOCUMENTS, key, "vocabulary").select("text", "toxic"))
     if not len(features):
         features = np.array([1], np.uint64)     # no telling word: every document gets the base rate
-    rows = [r for c in (0, 1) for r in bounded_sample(labelled.where(F.col("toxic") == c), TAGGED_DOCUMENTS, key).collect()]
+    rows = [r for c in (0, 1) for r in
+            bounded_sample(labelled.where(F.col("toxic") == c), TAGGED_DOCUMENTS, key, "tagger").collect()]
     texts, toxic = [r.text for r in rows], np.array([r.toxic for r in rows])
     model = fit_tagger(features, texts, toxic)
     words = split_words(texts)

@@ -118,12 +118,15 @@ def map_texts(df: DataFrame, schema: str, score) -> DataFrame:
     return df.mapInArrow(run, ", ".join([x for x in (kept, schema.replace(";", ",")) if x]))
 
 
-def bounded_sample(df: DataFrame, rows: int, key: str) -> DataFrame:
-    """About ``rows`` rows at most, chosen by a hash of ``key``; all rows if there are fewer."""
+def bounded_sample(df: DataFrame, rows: int, key: str, salt: str = "sample") -> DataFrame:
+    """About ``rows`` rows at most, chosen by a hash of ``key`` and ``salt``; all rows if there are fewer.
+
+    A smaller sample of a sample needs another salt: by the same hash, rows chosen once are chosen again.
+    """
     total = df.count()
     if total <= rows:
         return df
-    return df.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) < int((1 << 30) * rows / total))
+    return df.where(F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(1 << 30)) < int((1 << 30) * rows / total))
 
 
 def fold(key: str, folds: int) -> Column:

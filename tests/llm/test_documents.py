@@ -9,6 +9,7 @@ import pytest
 import xxhash
 
 from immolens.llm import language, mixing, packing, quality, sharding, simhash, suffixes, toxicity
+from immolens.llm.words import bounded_sample
 
 WORDS = {"en": "the house garden with window street near and very bright".split(),
          "fr": "une maison jardin avec fenêtre rue près été très belle".split()}
@@ -64,6 +65,15 @@ def test_toxic_words_are_found_in_place(spark):
     assert toxicity.score_toxicity(table(spark, unseen), clean).where("score > 0.01").count() == 0
 
 
+def test_tagger_reads_few_documents_of_a_sample(spark, monkeypatch):
+    read, fit = [], toxicity.fit_tagger
+    monkeypatch.setattr(toxicity, "TAGGED_DOCUMENTS", 50)
+    monkeypatch.setattr(toxicity, "fit_tagger", lambda features, texts, toxic: read.append(len(texts)) or fit(features, texts, toxic))
+    labelled = table(spark, [prose("en", i, 9) for i in range(3000)]).selectExpr("doc_id", "text", "cast(doc_id % 4 = 0 as int) as toxic")
+    toxicity.fit_toxicity(bounded_sample(labelled, 1000, "doc_id"))
+    assert 50 < read[0] < 150
+
+
 def test_shards_are_stable_and_slots_gapless(spark):
     df = table(spark, ODD * 30)
     rows = sharding.assign_shards(df.union(df.limit(5)), "doc_id", 7).collect()
