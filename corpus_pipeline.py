@@ -28,10 +28,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each near-duplicate group, once."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps the document with the smallest doc_id of each near-duplicate group, once.
+
+    Documents are told apart by id and text, so those without an id and
+    different texts under one id all count. A null id is kept only if its group has no other.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_key")).alias("first")
+    kept = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(first).select("first._key")
+    return keyed.join(kept, "_key").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
