@@ -9,6 +9,7 @@ offending spans, and the expected number of toxic words decides on the document.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +24,10 @@ VOCABULARY_DOCUMENTS = 20_000   # at most so many labelled documents are searche
 TAGGED_DOCUMENTS = 600          # about so many documents of each class train the tagger
 THRESHOLD = 0.5
 PREFIXES = (3, 4, 5, 6, 7, 8)   # letters from a word's beginning that are features of their own
-LEAST_SHARE, LEAST_DOCUMENTS = 0.015, 3     # of the toxic documents must have a telling feature
+LEAST_DOCUMENTS = 3             # toxic ones that must have a telling feature, however many there are
+LEAST_EVIDENCE = 8.0            # a feature without meaning gets so far with a chance of exp(-8) at most
 LEAST_LIFT = 6.0                # how many times more common it is in toxic documents
-MOST_FEATURES = 4_096
+MOST_FEATURES = 16_384
 PASSES, RATE, DECAY = 80, 0.3, 1e-3
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -102,7 +104,9 @@ def document_evidence(words: Words, probability: np.ndarray, documents: int) ->
 def telling_features(labelled: DataFrame) -> np.ndarray:
     """Features far more common in toxic documents, from rows of (text, toxic).
 
-    Documents are counted, not words, and equal texts once. At most
+    Documents are counted, not words, and equal texts once. A feature counts if
+    chance hardly explains its toxic documents (Chernoff's bound on the binomial
+    tail), so insults of a rare language or kind are found as well. At most
     ``MOST_FEATURES`` numbers reach the driver.
     """
     labelled = labelled.dropDuplicates(["text"])
@@ -124,10 +128,14 @@ def telling_features(labelled: DataFrame) -> np.ndarray:
 
     totals = labelled.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")).first()
     lift = (F.col("bad") + 0.5) / (F.col("good") + 0.5) * (totals.good + 1) / (totals.bad + 1)
+    share = (totals.bad + 1) / (totals.bad + totals.good + 2)
+    both = F.ln(F.col("bad") + F.col("good"))
+    evidence = (F.col("bad") * (F.ln("bad") - both - math.log(share))
+                + F.col("good") * (F.ln(F.greatest("good", F.lit(1))) - both - math.log(1 - share)))
     chosen = (
         labelled.mapInArrow(count, "feature long, bad long, good long")
         .groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-        .where((F.col("bad") >= max(LEAST_DOCUMENTS, LEAST_SHARE * totals.bad)) & (lift >= LEAST_LIFT))
+        .where((F.col("bad") >= LEAST_DOCUMENTS) & (lift >= LEAST_LIFT) & (evidence >= LEAST_EVIDENCE))
         .orderBy(F.col("bad").desc(), "good", "feature").limit(MOST_FEATURES).collect())
     return np.sort(np.array([r.feature for r in chosen], np.int64).view(np.uint64))
 

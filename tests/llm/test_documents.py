@@ -65,6 +65,16 @@ def test_toxic_words_are_found_in_place(spark):
     assert toxicity.score_toxicity(table(spark, unseen), clean).where("score > 0.01").count() == 0
 
 
+def test_rare_toxic_words_are_found(spark):
+    # "vilename" and "grubface" stand for insults; they are made up for the test
+    texts = [prose("en", i, 9) + (" grubface" if i % 600 == 0 else " vilename" if i % 6 == 0 else "") for i in range(3000)]
+    model = toxicity.fit_toxicity(table(spark, texts).selectExpr("doc_id", "text", "cast(doc_id % 6 = 0 as int) as toxic"))
+    unseen = [prose("en", 5000, 9) + " grubface", prose("en", 5001, 9) + " vilename", prose("en", 5002, 9)]
+    rows = toxicity.score_toxicity(table(spark, unseen), model).orderBy("doc_id").collect()
+    assert [r.score > 0.5 for r in rows] == [True, True, False]
+    assert [[t[s.start:s.end] for s in r.toxic_spans] for t, r in zip(unseen, rows)] == [["grubface"], ["vilename"], []]
+
+
 def test_tagger_reads_few_documents_of_a_sample(spark, monkeypatch):
     read, fit = [], toxicity.fit_tagger
     monkeypatch.setattr(toxicity, "TAGGED_DOCUMENTS", 50)
