@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from immolens.sources.sinks import written_table
+
 
 def salt(df: DataFrame, *columns: str) -> Column:
     """A bucket number from the row's own values, one bucket per shuffle partition."""
@@ -39,3 +41,24 @@ def number_rows(df: DataFrame, group: str, buckets: list[str], order: list[str],
         .withColumn(name, F.col("_start") + F.col("_within") - 1)
         .select(*df.columns, name)
     )
+
+
+def number_in_order(df: DataFrame, group: str, order: list[str], name: str, total: str, path: str) -> DataFrame:
+    """Adds ``name``: 0, 1, 2, ... in the order of ``order`` within each ``group``, and ``total``, the group's rows.
+
+    Rows are dealt by ranges of group and order, so a large group spreads over
+    many tasks, and stored at ``path`` with their number in their part. Only the
+    counts of each part's groups are added up.
+    """
+    stored = written_table(
+        df.repartitionByRange(group, *order).sortWithinPartitions(group, *order).withColumn("_row", F.monotonically_increasing_id()), path)
+    part = F.shiftright("_row", 33).alias("_part")      # the number of the task, by definition of the increasing id
+    runs = stored.groupBy(part, group).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = runs.select("_part", group, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"),
+                         F.sum("_n").over(Window.partitionBy(group)).alias(total))
+    return (
+        stored.withColumn("_part", part).join(starts, ["_part", group])
+        .withColumn(name, F.col("_start") + F.col("_row") - F.col("_first"))
+        .select(*df.columns, name, total)
+    )
