@@ -142,16 +142,14 @@ def fit_clustered(members: DataFrame, num_trees: int = CLUSTER_TREES,
     ``members`` holds ``group`` (segment key, string), ``listing_id``,
     ``features5`` (unscaled, with codes), ``price`` and ``split``.
     """
-    spark = members.sparkSession
     moments = _checkpoint(segment_moments(members, "features5", 5, by=["group"]))
     z = members.join(F.broadcast(moments.select("group", "mean", "std")), "group").withColumn(
         "z", z_scores(F.col("features5"), F.col("mean"), F.col("std"))).drop("mean", "std")
     z = _checkpoint(z)
     k = moments.select("group", cluster_count(F.col("_n")).alias("k"))
-    points = z.select("group", F.col("listing_id").alias("point_id"), "z")
-    centroid_rows = kmeans.fit(points, k, 5, seed)
-    assigned = _checkpoint(kmeans.assign(z, centroid_rows))
-    centroids = spark.createDataFrame(centroid_rows, kmeans.CENTROID_SCHEMA)
+    fitted = kmeans.fit(z.select("group", "z"), k, 5, seed)
+    assigned = _checkpoint(kmeans.assign(z, fitted))
+    centroids = fitted.select("group", F.inline("centroids"))
     ckey = cluster_key(F.col("group"), F.col("cluster"))
     train = assigned.where(F.col("split") == "train").select(
         ckey.alias("group"), F.col("listing_id").alias("row_id"),

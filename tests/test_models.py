@@ -57,31 +57,43 @@ def test_forest_single_row_group_is_a_leaf(spark):
     assert forest.predict(nodes, q).first()["prediction"] == pytest.approx(42.0)
 
 
-@pytest.mark.parametrize("in_tasks", [True, False])
-def test_kmeans_laws(spark, monkeypatch, in_tasks):
-    if not in_tasks:
-        monkeypatch.setattr(kmeans, "SMALL_GROUP_POINTS", 0)
+def test_forest_splits_a_feature_of_two_values(spark):
+    rows = [("g", i, [float(i % 40 == 0), 5.0], 900.0 if i % 40 == 0 else 100.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "group string, row_id long, x array<double>, y double")
+    nodes = forest.train_forests(df, 2, 10, seed=1)
+    assert {(r.feature, r.threshold) for r in nodes.where("feature is not null").collect()} == {(0, 0.0)}
+    queries = df.select("group", F.col("row_id").alias("query_id"), "x")
+    assert {round(r.prediction) for r in forest.predict(nodes, queries).collect()} == {100, 900}
+
+
+def test_training_cube_grows_with_values_not_rows(spark):
+    rows = spark.range(20_000).selectExpr("'g' as group", "id as row_id", "array(cast(id % 6 as double), 1D) as x", "cast(id % 6 as double) as y")
+    bins = forest._thresholds(rows, 2, 32)
+    cube = forest.training_cube(rows, bins, 2, 3, seed=1)
+    assert cube.count() == 6 * 3
+    assert abs(cube.agg(F.sum("cw")).first()[0] - 60_000) < 2_000
+
+
+@pytest.mark.parametrize("grid", [kmeans.GRID, 0.01])
+def test_kmeans_laws(spark, monkeypatch, grid):
+    monkeypatch.setattr(kmeans, "GRID", grid)      # on the coarse one all points share a few cells
     rnd = random.Random(5)
-    pts = [("g1", i, [rnd.gauss(c, 0.3), rnd.gauss(-c, 0.3)]) for i, c in enumerate([0, 3, 6] * 40)]
-    pts += [("g2", 1000 + i, [float(i % 4), 0.0]) for i in range(12)]
-    points = spark.createDataFrame(pts, "group string, point_id long, z array<double>")
-    k = spark.createDataFrame([("g1", 3), ("g2", 5)], "group string, k int")
-    cents = kmeans.fit(points, k, 2)
-    assigned = kmeans.assign(points, cents).collect()
-    by_group = {}
-    for g, c, v in cents:
-        by_group.setdefault(g, {})[c] = v
+    pts = [("g1", [rnd.gauss(c, 0.3), rnd.gauss(-c, 0.3)]) for c in [0, 3, 6] * 40]
+    pts += [("g2", [float(i % 4), 0.0]) for i in range(12)] + [("g3", [float(i % 7 == 0) * 5 + i % 3, 1.0]) for i in range(3000)]
+    points = spark.createDataFrame(pts, "group string, z array<double>")
+    k = spark.createDataFrame([("g1", 3), ("g2", 5), ("g3", 2), ("g4", 2)], "group string, k int")
+    fitted = kmeans.fit(points, k, 2)
+    centroids = {r.group: {c.cluster: np.array(c.centroid) for c in r.centroids} for r in fitted.collect()}
+    assert set(centroids) == {"g1", "g2", "g3"} and len(centroids["g2"]) <= 4
     members = {}
-    for r in assigned:
+    for r in kmeans.assign(points, fitted).collect():
         members.setdefault((r.group, r.cluster), []).append(r.z)
-        dists = {c: sum((a - b) ** 2 for a, b in zip(r.z, v)) for c, v in by_group[r.group].items()
-                 if (r.group, c) in {(x.group, x.cluster) for x in assigned}}
-        best = min(dists.values())
-        assert dists[r.cluster] <= best * (1 + 1e-6) + 1e-12
+        far = {c: ((np.array(r.z) - v) ** 2).sum() for c, v in centroids[r.group].items()}
+        assert far[r.cluster] <= min(far.values()) * (1 + 1e-6) + 1e-12
+    assert sum(map(len, members.values())) == len(pts)
     for (g, c), zs in members.items():
-        mean = np.mean(np.array(zs), axis=0)
-        assert np.allclose(mean, by_group[g][c], atol=1e-3)
-    assert len({r.cluster for r in assigned if r.group == "g2"}) <= 4
+        assert np.allclose(np.mean(zs, axis=0), centroids[g][c], atol=1e-9)
+    assert kmeans.fit(points.limit(0), k, 2).count() == 0
 
 
 def test_fit_clusters_laws_on_listings(spark):
