@@ -26,14 +26,17 @@ from immolens.operators.comparables import cluster_comparables
 from immolens.operators.features import (
     FEATURES3,
     FEATURES5,
+    category_codes,
     cluster_count,
     double_array,
+    holdout_rmse_baseline,
     segment_moments,
     train_test_split,
     with_codes,
     z_scores,
 )
 from immolens.operators.requests import once
+from immolens.operators.stats import price_distribution
 
 SEED = 123
 SIMPLE_TREES = 20
@@ -107,6 +110,22 @@ def estimate_price(model: PriceModel, requests: DataFrame) -> DataFrame:
         "status")
 
 
+def estimate_accuracy(model: PriceModel, listings: DataFrame) -> DataFrame:
+    """Hold-out error of each segment's forest beside that of the segment's mean training price.
+
+    One row per exact segment; both errors are null where nothing was trained or
+    nothing can be tested. ``listings`` are those the model was fitted on.
+    """
+    test = with_codes(train_test_split(listings).where(F.col("split") == "test"), model.codes).select(
+        segment_key("city", "property_type").alias("group"), F.col("listing_id").alias("query_id"),
+        double_array(FEATURES3).alias("x"), "price")
+    errors = forest.predict(model.nodes, test).groupBy("group").agg(
+        F.sqrt(F.avg((F.col("prediction") - F.col("price")) ** 2)).alias("model_rmse"))
+    means = holdout_rmse_baseline(listings).withColumn("group", segment_key("city", "property_type"))
+    return means.join(errors, "group", "left").select(
+        "city", "property_type", "n_train", "n_test", "model_rmse", F.col("rmse").alias("baseline_rmse"))
+
+
 # Clustered estimate
 
 
@@ -135,12 +154,12 @@ def cluster_key(group: Column, cluster: Column) -> Column:
     return F.to_json(F.array(group, cluster.cast("string")))
 
 
-def fit_clustered(members: DataFrame, num_trees: int = CLUSTER_TREES,
-                  seed: int = SEED) -> ClusteredModel:
-    """Standardises, clusters and fits cluster forests for every segment in ``members``.
+def cluster_members(members: DataFrame, seed: int = SEED) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Standardises and clusters every segment in ``members``.
 
-    ``members`` holds ``group`` (segment key, string), ``listing_id``,
-    ``features5`` (unscaled, with codes), ``price`` and ``split``.
+    ``members`` holds ``group`` (segment key, string), ``features5`` (unscaled,
+    with codes) and any other columns. Returns the segments' moments, the members
+    with ``z``, ``cluster`` and ``centroid``, and the centroids.
     """
     moments = _checkpoint(segment_moments(members, "features5", 5, by=["group"]))
     z = members.join(F.broadcast(moments.select("group", "mean", "std")), "group").withColumn(
@@ -149,27 +168,30 @@ def fit_clustered(members: DataFrame, num_trees: int = CLUSTER_TREES,
     k = moments.select("group", cluster_count(F.col("_n")).alias("k"))
     fitted = kmeans.fit(z.select("group", "z"), k, 5, seed)
     assigned = _checkpoint(kmeans.assign(z, fitted))
-    centroids = fitted.select("group", F.inline("centroids"))
+    return moments, assigned, fitted.select("group", F.inline("centroids"))
+
+
+def fit_clustered(members: DataFrame, num_trees: int = CLUSTER_TREES,
+                  seed: int = SEED) -> ClusteredModel:
+    """Clusters every segment in ``members`` and fits a forest per cluster.
+
+    Besides the columns for clustering, ``members`` holds ``listing_id``, ``price`` and ``split``.
+    """
+    moments, assigned, centroids = cluster_members(members, seed)
     ckey = cluster_key(F.col("group"), F.col("cluster"))
     train = assigned.where(F.col("split") == "train").select(
         ckey.alias("group"), F.col("listing_id").alias("row_id"),
         F.col("features5").alias("x"), F.col("price").alias("y"))
     nodes = _checkpoint(forest.train_forests(train, 5, num_trees, seed))
     test = assigned.where(F.col("split") == "test").select(
-        ckey.alias("group"), F.col("listing_id").alias("query_id"), F.col("features5").alias("x"))
-    preds = forest.predict(nodes, test).select(
-        F.col("group").alias("_ckey"), F.col("query_id").alias("listing_id"), "prediction")
-    scored = assigned.withColumn("_ckey", ckey).join(preds, ["_ckey", "listing_id"], "left").drop("_ckey")
-    has_forest = nodes.select(F.col("group").alias("_ckey")).distinct().withColumn("has_forest", F.lit(True))
-    errors = scored.groupBy("group", "cluster").agg(
+        ckey.alias("group"), F.col("listing_id").alias("query_id"), F.col("features5").alias("x"), "price")
+    rmse = forest.predict(nodes, test).groupBy(F.col("group").alias("_ckey")).agg(
+        F.sqrt(F.avg((F.col("prediction") - F.col("price")) ** 2)).alias("rmse"))
+    errors = assigned.groupBy("group", "cluster").agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"),
-        F.sqrt(F.avg(F.when(F.col("split") == "test",
-                            (F.col("prediction") - F.col("price")) ** 2))).alias("_rmse"),
-    ).withColumn("_ckey", ckey).join(F.broadcast(has_forest), "_ckey", "left").select(
-        "group", "cluster", "n_train", "n_test",
-        F.when((F.col("n_train") > 0) & (F.col("n_test") > 0), F.col("_rmse")).alias("rmse"),
-        F.coalesce("has_forest", F.lit(False)).alias("has_forest"))
+    ).withColumn("_ckey", ckey).join(rmse, "_ckey", "left").select(
+        "group", "cluster", "n_train", "n_test", "rmse", (F.col("n_train") > 0).alias("has_forest"))
     return ClusteredModel(moments, assigned, centroids, nodes, _checkpoint(errors))
 
 
@@ -271,6 +293,53 @@ def score_clustered(model: ClusteredModel, seg_codes: DataFrame,
     used = near.select("request_id", F.col("group").alias("segment_id"), "cluster", "area",
                        "bedrooms", "bathrooms")
     members = model.members.select(F.col("group").alias("segment_id"), "cluster", "listing_id",
-                                   "area", "bedrooms", "bathrooms")
+                                   "area", "bedrooms", "bathrooms", "price")
     comparables = cluster_comparables(members, used)
     return estimates, comparables
+
+
+def valuation_report(estimates: DataFrame, comparables: DataFrame) -> DataFrame:
+    """Each clustered estimate with the price distribution of its comparables.
+
+    ``comparables`` holds request_id and price. Requests without any have n = 0 and no distribution.
+    """
+    return estimates.join(price_distribution(comparables, "request_id"), "request_id", "left").select(
+        "request_id", "status", "prediction", "rmse", F.coalesce("n", F.lit(0)).alias("n"), "low", "high", "counts", "density")
+
+
+# Rents and sales apart
+
+DEALS = ("louer", "vendre")
+
+
+def fit_deal(listings: DataFrame, requests: DataFrame, path: str) -> None:
+    """Fits and saves both estimates' models for the listings of one deal, for use by ``estimate_deal``."""
+    codes = category_codes(listings)
+    model = fit_price_model(listings, codes)
+    model.save(os.path.join(path, "simple"))
+    estimate_accuracy(model, listings).write.parquet(os.path.join(path, "accuracy"))
+    full = once(requests).where(~_short_form())
+    clustered, segment_codes = fit_for_requests(listings, codes, full)
+    clustered.save(os.path.join(path, "clustered"))
+    segment_codes.write.parquet(os.path.join(path, "segment_codes"))
+
+
+def _short_form() -> Column:
+    return F.col("bedrooms").isNull() | F.col("bathrooms").isNull()
+
+
+def estimate_deal(requests: DataFrame, path: str) -> DataFrame:
+    """One estimate per request from saved models: simple for short forms without rooms, else clustered.
+
+    ``rmse`` is the hold-out error of the forest used.
+    """
+    spark = requests.sparkSession
+    asked = once(requests)
+    short = asked.where(_short_form())
+    errors = spark.read.parquet(os.path.join(path, "accuracy")).select("city", "property_type", "model_rmse")
+    simple = estimate_price(PriceModel.load(spark, os.path.join(path, "simple")), short)
+    simple = simple.join(short.select("request_id", "city", "property_type"), "request_id").join(errors, ["city", "property_type"], "left").select(
+        "request_id", F.lit("simple").alias("method"), "status", "prediction", F.when(F.col("status") == "ok", F.col("model_rmse")).alias("rmse"))
+    clustered, _ = score_clustered(ClusteredModel.load(spark, os.path.join(path, "clustered")),
+                                   spark.read.parquet(os.path.join(path, "segment_codes")), asked.where(~_short_form()))
+    return simple.unionByName(clustered.select("request_id", F.lit("clustered").alias("method"), "status", "prediction", "rmse"))

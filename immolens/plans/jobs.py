@@ -294,30 +294,41 @@ def affinity_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _affinity(spark, tables_dir)[2]
 
 
-def _scores(spark: SparkSession, tables_dir: str):
-    lst, codes, ratings = _affinity(spark, tables_dir)
-    model = recommend.fit_affinity(ratings)
-    return lst, codes, ratings, model, recommend.affinity_scores(model, codes)
+_saved_affinity: dict[tuple, str] = {}     # where this application keeps the model of each rating table
+
+
+def affinity_model(spark: SparkSession, tables_dir: str) -> recommend.AffinityModel:
+    """The affinity model of the listings, fitted and saved when first asked for.
+
+    Later calls load it as long as the ratings have the same sums.
+    """
+    _, codes, ratings = _affinity(spark, tables_dir)
+    sums = recommend.rating_sums(ratings)
+    figures = sums.agg(F.count(F.lit(1)), F.sum(F.xxhash64("city", "type", "n", F.round("total", 3)).cast("decimal(20,0)"))).first()
+    key = (spark.sparkContext.applicationId, tables_dir, *figures)
+    if key not in _saved_affinity:
+        path = storage.work_dir(spark, "affinity-model")
+        recommend.fit_affinity(ratings, codes).save(path)
+        _saved_affinity[key] = path
+    return recommend.AffinityModel.load(spark, _saved_affinity[key])
 
 
 def fit_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The learned factors: one row per city and per type, with their labels."""
-    _, codes, _, model, _ = _scores(spark, tables_dir)
-    cities = model.userFactors.join(codes.where(F.col("column_name") == "city"),
-                                    F.col("id") == F.col("code")).select(
-        F.lit("city").alias("side"), F.col("label"), F.col("id").alias("code"), "features")
-    types = model.itemFactors.join(codes.where(F.col("column_name") == "property_type"),
-                                   F.col("id") == F.col("code")).select(
-        F.lit("property_type").alias("side"), F.col("label"), F.col("id").alias("code"), "features")
+    model = affinity_model(spark, tables_dir)
+    cities, types = (
+        factors.join(model.codes.where(F.col("column_name") == side), F.col("id") == F.col("code")).select(
+            F.lit(side).alias("side"), "label", "code", "features")
+        for side, factors in (("city", model.cities), ("property_type", model.types)))
     return cities.unionByName(types)
 
 
 def top_types_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recommend.top_types_per_city(_scores(spark, tables_dir)[4])
+    return recommend.top_types_per_city(recommend.affinity_scores(affinity_model(spark, tables_dir)))
 
 
 def top_cities_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return recommend.top_cities_per_type(_scores(spark, tables_dir)[4])
+    return recommend.top_cities_per_type(recommend.affinity_scores(affinity_model(spark, tables_dir)))
 
 
 def recommend_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -330,9 +341,9 @@ def recommend_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _recommended(lst: DataFrame, asked: DataFrame, model_dir: str) -> DataFrame:
     """Recommendations from ``lst`` by an affinity model of its own, saved in ``model_dir``."""
     codes = features.category_codes(lst)
-    recommend.save_affinity(recommend.fit_affinity(recommend.affinity_ratings(lst, codes)), codes, model_dir)
-    model, saved_codes = recommend.load_affinity(lst.sparkSession, model_dir)
-    top = recommend.top_types_per_city(recommend.affinity_scores(model, saved_codes))
+    recommend.fit_affinity(recommend.affinity_ratings(lst, codes), codes).save(model_dir)
+    model = recommend.AffinityModel.load(lst.sparkSession, model_dir)
+    top = recommend.top_types_per_city(recommend.affinity_scores(model))
     return recommend.recommend_listings(lst, asked, top)
 
 
@@ -390,9 +401,30 @@ def _segment_labels(df: DataFrame) -> list:
     return [labels[0].alias("city"), labels[1].alias("property_type")]
 
 
+def estimate_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hold-out error of every segment's forest next to that of its mean price."""
+    lst = sinks.written_table(listings(spark, tables_dir), storage.work_dir(spark, "listings"))
+    return valuation.estimate_accuracy(valuation.fit_price_model(lst, features.category_codes(lst)), lst)
+
+
+def estimate_price_by_deal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each property would rent for and sell for, from models fitted once per deal and saved."""
+    work = storage.work_dir(spark, "estimate_price_by_deal")
+    lst = sinks.written_table(listings(spark, tables_dir), f"{work}/listings")
+    asked = valuation_requests(spark, tables_dir)
+    answers = []
+    for deal in valuation.DEALS:
+        valuation.fit_deal(lst.where(F.col("deal") == deal), asked, f"{work}/{deal}")
+        answers.append(valuation.estimate_deal(asked, f"{work}/{deal}").withColumn("deal", F.lit(deal)))
+    rents, sales = answers
+    return sinks.written_records(
+        rents.unionByName(sales).select("request_id", "deal", "method", "status", "prediction", "rmse"), f"{work}/estimates")
+
+
 def fit_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = _exact_clusters(spark, tables_dir)
-    return model.members.select("listing_id", "city", "property_type", "cluster", "centroid")
+    lst = listings(spark, tables_dir)
+    _, members, _ = valuation.cluster_members(valuation.segment_members(lst, features.category_codes(lst)))
+    return members.select("listing_id", "city", "property_type", "cluster", "centroid")
 
 
 def fit_cluster_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -422,7 +454,7 @@ def _clustered_outputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame,
     estimates, comparables_ = valuation.score_clustered(
         loaded, spark.read.parquet(f"{work}/model/segment_codes"), reqs)
     return (sinks.written_records(estimates, f"{work}/estimates"),
-            sinks.written_records(comparables_, f"{work}/comparables"))
+            sinks.written_buckets(comparables_, f"{work}/comparables", "request_id"))
 
 
 def estimate_price_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -430,7 +462,12 @@ def estimate_price_clustered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clustered_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clustered_outputs(spark, tables_dir)[1]
+    return _clustered_outputs(spark, tables_dir)[1].drop("price")
+
+
+def clustered_valuation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One run's clustered estimates with the price distributions of their comparables."""
+    return valuation.valuation_report(*_clustered_outputs(spark, tables_dir))
 
 
 # Streams: each run keeps its sink and progress in a new folder under the

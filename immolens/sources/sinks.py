@@ -6,6 +6,8 @@ lineage: later actions read the files instead of recomputing the plan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 
@@ -31,3 +33,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 def written_table(df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
     return df.sparkSession.read.parquet(path)
+
+
+def written_buckets(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Writes a table whose rows are dealt by ``key``, so that grouping and joining on it need no shuffle.
+
+    The catalog knows the table by the last part of ``path``.
+    """
+    spark = df.sparkSession
+    name = re.sub(r"\W", "_", path.rsplit("/", 2)[-2] + "_" + path.rsplit("/", 1)[-1])
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return spark.table(name)

@@ -120,8 +120,8 @@ def test_affinity_top_k_laws(spark):
     from immolens.operators import features
     codes = features.category_codes(lst)
     ratings = recommend.affinity_ratings(lst, codes)
-    model = recommend.fit_affinity(ratings)
-    scores = recommend.affinity_scores(model, codes)
+    model = recommend.fit_affinity(ratings, codes)
+    scores = recommend.affinity_scores(model)
     top = recommend.top_types_per_city(scores).collect()
     rev = recommend.top_cities_per_type(scores).collect()
     n_types = ratings.select("type_code").distinct().count()
@@ -138,13 +138,35 @@ def test_affinity_top_k_laws(spark):
     for r in rev:
         if (r.city, r.property_type) in both:
             assert both[(r.city, r.property_type)] == r.score
-    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
-    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    users = {r.id: np.array(r.features) for r in model.cities.collect()}
+    items = {r.id: np.array(r.features) for r in model.types.collect()}
     some = scores.limit(20).collect()
     for r in some:
         assert r.score == pytest.approx(float(users[r.city_code] @ items[r.type_code]), rel=1e-5)
 
 
+def test_affinity_factors_solve_the_least_squares_of_single_ratings(spark):
+    rnd = random.Random(2)
+    rows = [(c, t, (c + 1) * (t + 1) / 10 + rnd.gauss(0, 0.05)) for c in range(8) for t in range(5) for _ in range(1 + 9 * (t == 0))]
+    ratings = spark.createDataFrame(rows, "city_code int, type_code int, rating double")
+    codes = spark.createDataFrame([], "column_name string, label string, code int")
+    model = recommend.fit_affinity(ratings, codes, rank=3)
+    cities = {r.id: np.array(r.features) for r in model.cities.collect()}
+    types = {r.id: np.array(r.features) for r in model.types.collect()}
+    for t, v in types.items():      # the gradient of squared errors plus penalty is zero on the side solved last
+        mine = [(cities[c], y) for c, kind, y in rows if kind == t]
+        assert np.allclose(sum((u @ v - y) * u for u, y in mine) + 0.1 * len(mine) * v, 0, atol=1e-9)
+    assert np.mean([(cities[c] @ types[t] - y) ** 2 for c, t, y in rows]) < 0.1 * np.var([y for *_, y in rows])
+    assert recommend.fit_affinity(ratings.limit(0), codes).cities.count() == 0
+
+
+def test_recommendations_without_listings_of_a_deal(spark, scratch_dir):
+    for name in ("adverts", "recommendation_requests"):
+        table = spark.read.parquet(f"{tables_dir('sf0.001')}/{name}.parquet")
+        (table.where("deal = 'vendre'") if name == "adverts" else table).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert {r.deal for r in jobs.recommend_listings_by_deal(spark, scratch_dir).select("deal").distinct().collect()} == {"vendre"}
+
+
 def test_recommendations_are_affordable_rows(spark):
     d = tables_dir("sf0.001")
     recs = jobs.recommend_listings(spark, d)
