@@ -70,8 +70,8 @@ class LanguageModel:
 def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.ndarray:
     """The best language of each word, documents being ``lengths`` words long."""
     states = scores.shape[1]
-    came_from = np.zeros(scores.shape, np.uint8)
-    own = np.arange(states, dtype=np.uint8)
+    came_from = np.zeros(scores.shape, np.uint16)
+    own = np.arange(states, dtype=np.uint16)
     total = np.zeros((len(lengths), states), np.float32)
     for n, at in in_step(lengths):
         before = total[:n]
@@ -81,7 +81,7 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
         came_from[at] = np.where(stay, own, best[:, None])
         now = np.where(stay, before, switched) + scores[at]
         total[:n] = now - now.max(axis=1, keepdims=True)
-    label = np.zeros(len(scores), np.uint8)
+    label = np.zeros(len(scores), np.uint16)
     state = total.argmax(axis=1)
     for n, at in in_step(lengths, backwards=True):
         label[at] = state[:n]
@@ -90,16 +90,21 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
 
 
 def identify(model: LanguageModel, texts: list[str]) -> list[pa.Array]:
-    """The language, its share of the letters and the spans of each text."""
+    """The language, its share of the letters and the spans of each text.
+
+    Letters of scripts that no learned language uses count for none.
+    """
     if not model.languages:
         return [pa.array([UNKNOWN] * len(texts)), pa.array(np.zeros(len(texts))), pa.array([[]] * len(texts), SPANS)]
-    words = split_words(texts)
+    words = split_words(texts).with_letters()
     lengths = np.bincount(words.doc, minlength=len(texts))
     label = best_path(model.word_scores(words), lengths, SWITCH_PENALTY)
     languages = len(model.languages)
-    letters = np.bincount(words.doc * languages + label, words.end - words.start, len(texts) * languages)
+    size = words.end - words.start
+    known = model.uses_script.any(axis=0)[word_scripts(words)]
+    letters = np.bincount(words.doc * languages + label, size * known, len(texts) * languages)
     letters = letters.reshape(len(texts), languages)
-    total, best = letters.sum(axis=1), letters.argmax(axis=1)
+    total, best = np.bincount(words.doc, size, len(texts)), letters.argmax(axis=1)
     names = pa.array([*model.languages, UNKNOWN])
     opens = np.ones(len(label), bool)
     opens[1:] = (words.doc[1:] != words.doc[:-1]) | (label[1:] != label[:-1])
@@ -159,7 +164,8 @@ def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Replaces ``text`` by lang_pred, score (the language's share of the letters) and spans.
 
     Spans are (start, end, lang) in characters. A text that is null, empty or
-    without letters is ``und`` with score 0 and no spans.
+    without letters is ``und`` with score 0 and no spans. A text in scripts that no
+    learned language uses has score 0 too.
     """
     return map_texts(documents.drop("lang_pred", "score", "spans"),
                      "lang_pred string; score double; spans array<struct<start:int,end:int,lang:string>>",

@@ -6,12 +6,15 @@ weight. Within a source, documents are laid out by size and each expects the
 same number of copies. One random offset is added to the running sum of expected
 copies, and a document is taken once for every whole number its interval
 crosses. Since neighbours have similar sizes, the words taken stay close to the
-target. Everything runs in built-in functions.
+target. In a source with a few long documents, their whole copies miss the target by much. So
+several offsets, evenly spread from a random start, and rates around the expected one are tried, and each
+source uses those that come near its target with the least change of rate.
+Everything runs in built-in functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from immolens.llm.numbering import number_rows, salt
@@ -23,6 +26,9 @@ WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 SIZE_CLASSES_PER_DOUBLING = 16
+OFFSETS = 8
+RATES = (1.0, 0.95, 1.05, 0.9, 1.1, 0.8, 1.2, 0.7, 1.3)     # relative to the expected copies
+NEAR = 0.005                                                # misses below this share of the target are alike
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
@@ -60,14 +66,29 @@ def sample_copies(sizes: DataFrame, seed: int = 7) -> DataFrame:
         "_class": F.floor(F.log2(F.col("size") + 1) * SIZE_CLASSES_PER_DOUBLING),
         "_bucket": salt(sizes, "doc_id"),
     })
-    ranked = number_rows(classed, "source", ["_class", "_bucket"], ["doc_id", "size"], "_rank")
+    numbered = number_rows(classed, "source", ["_class", "_bucket"], ["doc_id", "size"], "_rank")
     targets = source_targets(sizes).withColumnRenamed("source", "_source")
+    ranked = written_table(
+        numbered.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select("doc_id", "source", "size", "source_size", "target", "_rank"),
+        work_dir(sizes.sparkSession, "ranked-documents"))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1024)) + 0.5) / 1024
-    crossed = F.floor((F.col("_rank") + 1) * rate + offset) - F.floor(F.col("_rank") * rate + offset)
+    start = (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1024)) + 0.5) / 1024
+
+    def copies(trial: Column) -> Column:
+        each = rate * trial["rate"]
+        crossed = F.floor((F.col("_rank") + 1) * each + trial["offset"]) - F.floor(F.col("_rank") * each + trial["offset"])
+        return F.least(crossed, F.lit(MAX_REPEATS)).cast("int")
+
+    trials = F.explode(F.array(*[F.struct(F.lit(r).alias("rate"), ((start + i) / OFFSETS).alias("offset")) for r in RATES for i in range(OFFSETS)]))
+    miss = F.abs(F.sum("_words") - F.first("target")) / F.greatest(F.first("target"), F.lit(1.0))
+    change = F.abs(F.col("_trial.rate") - 1)
+    tried = (ranked.withColumn("_trial", trials).withColumn("_words", copies(F.col("_trial")) * F.col("size"))
+             .groupBy("source", "_trial").agg(miss.alias("_miss")))
+    nearest = tried.groupBy(F.col("source").alias("_source")).agg(
+        F.min_by("_trial", F.struct(F.greatest("_miss", F.lit(NEAR)), change, "_miss", "_trial")).alias("_trial"))
     return (
-        ranked.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("copies", F.least(crossed, F.lit(MAX_REPEATS)).cast("int"))
+        ranked.join(nearest, F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("copies", copies(F.col("_trial")))
         .select("doc_id", "source", "size", "source_size", "target", "copies")
     )
 

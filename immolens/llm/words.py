@@ -19,7 +19,7 @@ from immolens.sources.storage import work_dir
 
 CHUNK_CHARS = 4_000_000     # texts scored at once; a longer text is a chunk of its own
 
-# Tables cover planes 0 and 1. Later planes hold Han characters almost only and count as one of them.
+# Tables cover planes 0 and 1. Letters of later planes are Han characters and count as one of them.
 _COVERED = 0x20000
 _HAN = 0x4E00
 
@@ -34,7 +34,8 @@ def _folding() -> np.ndarray:
     return folded
 
 
-FOLDED = _folding()     # letters in lower case, 0 for everything else
+FOLDED = _folding()     # letters and marks in lower case, 0 for everything else
+LETTER = np.fromiter((chr(code).isalpha() for code in range(_COVERED)), bool, _COVERED)
 
 
 @dataclass
@@ -48,6 +49,11 @@ class Words:
     end: np.ndarray
     doc: np.ndarray         # the document of each word
 
+    def with_letters(self) -> Words:
+        """Leaves out words that consist of marks only."""
+        keep = self.per_word(LETTER[self.codes].astype(np.int32)) > 0
+        return Words(self.codes, self.folded, self.first, self.start[keep], self.end[keep], self.doc[keep])
+
     def per_word(self, values: np.ndarray) -> np.ndarray:
         """Sums a value of every code point over each word."""
         if not len(self.start):
@@ -60,7 +66,9 @@ def split_words(texts: list[str]) -> Words:
     joined = "\n".join(texts) + "\n"
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     if len(codes) and codes.max() >= _COVERED:
-        codes = np.where(codes < _COVERED, codes, np.uint32(_HAN))
+        later, at = np.unique(np.maximum(codes, _COVERED), return_inverse=True)
+        stand_in = np.array([_HAN if chr(code).isalpha() else 0 for code in later.tolist()], np.uint32)
+        codes = np.where(codes < _COVERED, codes, stand_in[at])
     sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
     first = np.concatenate([[0], np.cumsum(sizes)[:-1]]).astype(np.int64)
     folded = FOLDED[codes]

@@ -1,6 +1,7 @@
 """Document operators on small tables made up for the tests, against brute force."""
 
 import hashlib
+import itertools
 import zlib
 from collections import Counter
 
@@ -42,6 +43,36 @@ def test_languages_and_spans(spark):
     assert {r.lang_pred for r in language.label_languages(table(spark, texts[:3]), nothing).collect()} == {"und"}
 
 
+def test_only_letters_have_a_language_and_any_number_is_known():
+    names = [f"l{i}" for i in range(300)]
+    gram = np.full((300, language.GRAMS), -20, np.float32)
+    scripts = np.tile([s == "latin" for s in language.SCRIPTS], (300, 1))
+    gram[290] = -10
+    model = language.LanguageModel(names, gram, scripts)
+    found = language.identify(model, ["some words", "\u270c\ufe0f", "\U0001f3f4\U000e0067\U000e007f", "\u0301", "\u03ba\u03b1\u03bb\u03b7"])
+    assert found[0].to_pylist()[:4] == ["l290", "und", "und", "und"] and found[1].to_pylist() == [1, 0, 0, 0, 0]
+
+
+def test_best_path_equals_trying_every_path():
+    rng = np.random.default_rng(6)
+    scores, lengths = rng.normal(0, 3, (11, 3)).astype(np.float32), np.array([5, 0, 6])
+    found = language.best_path(scores, lengths, 2.0)
+    for begin, end in ((0, 5), (5, 11)):
+        def worth(path, begin=begin):
+            return sum(scores[begin + i, s] for i, s in enumerate(path)) - 2.0 * sum(a != b for a, b in zip(path, path[1:]))
+        assert tuple(found[begin:end]) == max(itertools.product(range(3), repeat=end - begin), key=worth)
+
+
+def test_few_documents_with_a_long_one_meet_their_target(spark):
+    rng = np.random.default_rng(4)
+    sizes = [*rng.integers(5, 40, 49).tolist(), 700]
+    texts = [" ".join(["w"] * n) for n in [*sizes, *sizes]]
+    rows = mixing.mixture(table(spark, texts, sources=["a"] * 50 + ["b"] * 50)).collect()
+    for source in "ab":
+        mine = [r for r in rows if r.source == source]
+        assert abs(sum(r.copies * r["size"] for r in mine) - mine[0].target) < 0.1 * mine[0].target
+
+
 def test_quality_tells_prose_from_noise(spark):
     good = [prose("en", i) for i in range(150)]
     noise = [" ".join(w + "%%#" for w in prose("en", i).split()) for i in range(60)]
