@@ -519,3 +519,8 @@ def dashboard_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dashboard_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.dashboard_pages(listings(spark, tables_dir),
                                      tables.read_dashboard_filters(spark, tables_dir))
+
+
+def dashboard_search_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What visitors type into the search box, and how many listings each word finds."""
+    return dashboard.search_terms(listings(spark, tables_dir), tables.read_dashboard_filters(spark, tables_dir))
