@@ -306,3 +306,10 @@ def test_very_large_numbers_are_written_out(spark):
     df = spark.createDataFrame([(1e29,), (1200.0,), (85.5,), (0.0,), (1e50,)], "x double")
     assert [r[0] for r in df.select(selection.plain_number(F.col("x"))).collect()] == [
         "1" + "0" * 29, "1200", "85.5", "0", "1.0E50"]
+
+
+def test_price_position_beside_a_very_large_price(spark):
+    df = spark.createDataFrame([(1, 100.0), (2, 300.0), (3, 1e20)], "listing_id long, price double").selectExpr(
+        "*", "'Fès' as city", "'villa' as property_type", "'vendre' as deal", "90 as area")
+    found = {r.listing_id: r.avg_comparable_price for r in comparables.listing_price_position(df).collect()}
+    assert found[3] == 200.0 and found[1] == found[2] == 5e19
