@@ -8,6 +8,11 @@ share their lowest gram and travel as one stretch of text. Stretches whose gram
 occurs only once are dropped at once, and equal stretches travel as one with a
 count. Each shard sorts its stretches into a suffix array in two stages and
 compares neighbours.
+
+Where the stretches of one gram are too much text for one suffix array, they are
+cut finer. Equal strings have the gram at the same place, so a piece holds only
+strings with the gram at a few neighbouring places, and pieces meet by the text that
+all strings of such places contain. At the finest, a piece is one string.
 """
 
 from __future__ import annotations
@@ -28,8 +33,10 @@ LEAST_BYTES = 200
 GRAM_BYTES = 32
 CHUNK_BYTES = 2_000_000         # text hashed at once
 LONGEST_STRETCH = 4_096         # string starts per stretch
-SORTED_BYTES = 500_000          # text per suffix array, or one gram's stretches if they are longer
-CROWDED = 20_000                # different stretches with one gram that are compared by hash instead
+SORTED_BYTES = 500_000          # text after which a suffix array takes no further gram
+CROWDED_BYTES = 1_000_000       # text with one gram that is cut finer before it is sorted
+PLACES = (16, 1)                # neighbouring places of the gram per piece, first and second time
+PARTED_BYTES = 8_000_000        # text of pieces handed on at once
 
 _BYTE_VALUES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -111,6 +118,27 @@ def stretches(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*found))) if found else tuple(np.zeros(0, np.uint64) for _ in range(6))
 
 
+def parts(piece: bytes, starts: int, places: int) -> dict[tuple[int, int], tuple[int, int, list[int]]]:
+    """Cuts a stretch where the lowest gram of its strings moves on by ``places`` within the string.
+
+    Returns {(key, digest): (first, starts, every first of an equal part)}. The key
+    stands for the text around the gram that all strings of these places share.
+    """
+    grams = gram_hashes(np.frombuffer(piece, np.uint8))
+    at = np.flatnonzero(grams == grams[:LEAST_BYTES - GRAM_BYTES + 1].min())
+    start = np.arange(starts)
+    gram = at[np.searchsorted(at, start)]
+    block = (gram - start) // places
+    opens = np.flatnonzero(np.diff(gram, prepend=-1).astype(bool) | np.diff(block, prepend=-1).astype(bool))
+    shared = gram[opens] - block[opens] * places
+    found: dict = {}
+    for a, b, w, n in zip(opens.tolist(), [*opens[1:].tolist(), starts], shared.tolist(), block[opens].tolist()):
+        key = xxhash.xxh3_64_intdigest(piece[w:w + LEAST_BYTES - places + 1], n)
+        digest = xxhash.xxh3_64_intdigest(piece[a:b + LEAST_BYTES - 1])
+        found.setdefault((key, digest), (a, b - a, []))[2].append(a)
+    return found
+
+
 # Suffix arrays
 
 
@@ -228,9 +256,8 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
         found.groupBy("gram", "digest").agg(
             F.count(F.lit(1)).alias("copies"), F.min(F.struct("k1", "k2", "first", "starts")).alias("at"))
         .select("gram", "digest", "copies", "at.*"), "different-stretches")
-    crowded = different.groupBy("gram").count().where(F.col("count") > CROWDED).select("gram", F.lit(True).alias("crowded"))
-    wanted = different.join(crowded, "gram", "left").groupBy("k1", "k2").agg(
-        F.collect_list(F.struct("gram", "digest", "copies", "first", "starts", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("wanted"))
+    wanted = _with_crowds(different).groupBy("k1", "k2").agg(
+        F.collect_list(F.struct("gram", "digest", "copies", "first", "starts", "crowded")).alias("wanted"))
 
     def fetch(batches):
         for batch in batches:
@@ -244,15 +271,32 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
                               ("crowded", pa.bool_()), ("piece", pa.binary())])
     pieces = store(keyed.join(wanted, ["k1", "k2"]).dropDuplicates(["k1", "k2"]).select("text", "wanted").mapInArrow(
         fetch, "gram long, digest long, copies long, starts int, crowded boolean, piece binary"), "pieces")
+    ranges = store(_sorted_ranges(pieces, PLACES), "ranges")
+    return found.join(ranges, ["gram", "digest"]).groupBy("k1", "k2").agg(
+        F.collect_set(F.struct("first", "ranges")).alias("ranges"))
+
+
+def _with_crowds(pieces: DataFrame) -> DataFrame:
+    """Marks the pieces of grams that have too much text for one suffix array."""
+    text = F.sum(F.col("starts").cast("long") + LEAST_BYTES - 1)
+    crowds = pieces.groupBy("gram").agg(text.alias("text")).where(F.col("text") > CROWDED_BYTES)
+    return pieces.join(crowds.select("gram", F.lit(True).alias("crowded")), "gram", "left").fillna(False, ["crowded"])
 
+
+def _sorted_ranges(pieces: DataFrame, places: tuple[int, ...]) -> DataFrame:
+    """(gram, digest, ranges): what repeats in each piece, from suffix arrays of the pieces with the same gram.
+
+    Crowded grams are cut into parts by the first of ``places`` and sorted by the keys of those.
+    """
     def compare(batches):
-        waiting = []
+        waiting, size = [], 0
         for batch in batches:
             for row in batch.to_pylist():
-                if waiting and row["gram"] != waiting[-1]["gram"] and sum(len(w["piece"]) for w in waiting) > SORTED_BYTES:
+                if size > SORTED_BYTES and row["gram"] != waiting[-1]["gram"]:
                     yield marked(waiting)
-                    waiting = []
+                    waiting, size = [], 0
                 waiting.append(row)
+                size += len(row["piece"])
         if waiting:
             yield marked(waiting)
 
@@ -264,21 +308,47 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
 
     range_schema = pa.schema([("gram", pa.int64()), ("digest", pa.int64()),
                               ("ranges", pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))])
-    ranges = (pieces.where("not crowded").repartition("gram").sortWithinPartitions("gram")
+    # a gram of the last parts has one string only, so none of those is a crowd
+    ranges = ((pieces.where("not crowded") if places else pieces).repartition("gram").sortWithinPartitions("gram")
               .mapInArrow(compare, "gram long, digest long, ranges array<struct<begin:int,end:int>>"))
-    ranges = store(ranges.union(_crowded_ranges(pieces.where("crowded"))), "ranges")
-    return found.join(ranges, ["gram", "digest"]).groupBy("k1", "k2").agg(
-        F.collect_set(F.struct("first", "ranges")).alias("ranges"))
+    crowded = pieces.where("crowded")
+    if not places or crowded.isEmpty():
+        return ranges
 
-
-def _crowded_ranges(pieces: DataFrame) -> DataFrame:
-    """Ranges for grams with too many different stretches for one task: every string is counted by its hash."""
-    start = F.explode(F.sequence(F.lit(0), F.col("starts") - 1)).alias("start")
-    strings = pieces.select("gram", "digest", "copies", "piece", start).withColumn(
-        "string", F.sha2(F.substring("piece", F.col("start") + 1, F.lit(LEAST_BYTES)), 256)).drop("piece")
-    repeated = strings.groupBy("string").agg(F.sum("copies").alias("n")).where("n > 1").select("string")
-    return strings.join(repeated, "string").groupBy("gram", "digest").agg(F.collect_list(
-        F.struct(F.col("start").alias("begin"), (F.col("start") + LEAST_BYTES).alias("end"))).alias("ranges"))
+    def cut(batches):
+        for batch in batches:
+            out, size = [], 0
+            for row in batch.to_pylist():
+                for (key, digest), (first, starts, firsts) in parts(row["piece"], row["starts"], places[0]).items():
+                    piece = row["piece"][first:first + starts + LEAST_BYTES - 1]
+                    out.append((row["gram"], row["digest"], key, digest, row["copies"] * len(firsts), starts, firsts, piece))
+                    size += len(piece)
+                if size > PARTED_BYTES:
+                    yield parted(out)
+                    out, size = [], 0
+            if out:
+                yield parted(out)
+
+    def parted(rows) -> pa.RecordBatch:
+        whole, digest, key, part, copies, starts, firsts, piece = zip(*rows)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(whole, pa.int64()), pa.array(digest, pa.int64()), pa.array(np.array(key, np.uint64).view(np.int64)),
+             pa.array(np.array(part, np.uint64).view(np.int64)), pa.array(copies, pa.int64()), pa.array(starts, pa.int32()),
+             pa.array(firsts, pa.list_(pa.int32())), pa.array(piece, pa.binary())],
+            names=["whole_gram", "whole_digest", "gram", "digest", "copies", "starts", "firsts", "piece"])
+
+    spark = pieces.sparkSession
+    every = written_table(crowded.mapInArrow(
+        cut, "whole_gram long, whole_digest long, gram long, digest long, copies long, starts int, firsts array<int>, piece binary"),
+        work_dir(spark, "parts"))
+    different = every.groupBy("gram", "digest").agg(
+        F.sum("copies").alias("copies"), F.first("starts").alias("starts"), F.first("piece").alias("piece"))
+    shared = written_table(_with_crowds(different), work_dir(spark, "different-parts"))
+    moved = F.flatten(F.transform("firsts", lambda first: F.transform("ranges", lambda r: F.struct(
+        (r["begin"] + first).alias("begin"), (r["end"] + first).alias("end")))))
+    inside = every.drop("piece").join(_sorted_ranges(shared, places[1:]), ["gram", "digest"]).groupBy(
+        F.col("whole_gram").alias("gram"), F.col("whole_digest").alias("digest")).agg(F.flatten(F.collect_list(moved)).alias("ranges"))
+    return ranges.union(inside)
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:

@@ -216,12 +216,13 @@ def test_near_fingerprints_meet_in_a_crowded_cell(spark, monkeypatch):
     assert reached == want
 
 
-@pytest.mark.parametrize("crowded", [20_000, 1])
+@pytest.mark.parametrize("crowded", [1_000_000, 3_000, 0])
 def test_repeated_passages_go_everywhere(spark, monkeypatch, crowded):
-    monkeypatch.setattr(suffixes, "CROWDED", crowded)
+    monkeypatch.setattr(suffixes, "CROWDED_BYTES", crowded)
     passage = prose("fr", 77, 50)
     assert len(passage.encode()) > 220
     texts = [*ODD, passage + prose("en", 5), "x " + prose("en", 6) + passage, passage[30:] + "é", "ha " * 90, "é" * 130]
+    texts += [prose("en", i, 30) + "1" * (190 + i) + prose("en", 20 + i % 3, 60) for i in range(12)]
     rows = suffixes.remove_repeats(table(spark, texts)).collect()
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
