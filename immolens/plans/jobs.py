@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from immolens.operators import (
-    cleaning, comparables as comp, dashboard, features, market, recommend, requests, selection, stats,
-    valuation,
+    cities, cleaning, comparables as comp, dashboard, features, history, market, recommend, requests, selection,
+    similar, stats, valuation,
 )
 from immolens.sources import sinks, storage, tables
 from immolens.streaming import listings as streams
@@ -58,6 +58,18 @@ def monthly_price_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.monthly_price_trend(tables.read_adverts(spark, tables_dir))
 
 
+def listing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the dated history of every listing as a table and returns it."""
+    return sinks.written_table(history.listing_history(tables.read_adverts(spark, tables_dir)),
+                               storage.work_dir(spark, "listing_history"))
+
+
+def city_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    asking = ("recommendation_requests", "valuation_requests", "dashboard_filters")
+    return cities.city_names(listings(spark, tables_dir), tables.read_adverts(spark, tables_dir),
+                             *[tables.read_table(spark, tables_dir, name) for name in asking])
+
+
 # Market statistics
 
 
@@ -280,6 +292,14 @@ def listing_price_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     return comp.listing_price_position(listings(spark, tables_dir))
 
 
+def rental_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return comp.rental_yield(listings(spark, tables_dir))
+
+
+def similar_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return similar.similar_listings(listings(spark, tables_dir))
+
+
 # Recommendations
 
 
@@ -327,6 +347,11 @@ def top_types_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.top_types_per_city(recommend.affinity_scores(affinity_model(spark, tables_dir)))
 
 
+def affinity_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    scores = recommend.affinity_scores(affinity_model(spark, tables_dir))
+    return recommend.affinity_accuracy(listings(spark, tables_dir), scores)
+
+
 def top_cities_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.top_cities_per_type(recommend.affinity_scores(affinity_model(spark, tables_dir)))
 

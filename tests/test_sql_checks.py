@@ -19,7 +19,8 @@ def test_job_matches_sql(spark, name):
                                   "dashboard_metrics", "dashboard_page", "impute_means",
                                   "comparable_price_histogram", "category_codes",
                                   "price_cut_share_by_segment", "monthly_price_trend",
-                                  "listing_price_position", "dashboard_search_terms"])
+                                  "listing_price_position", "dashboard_search_terms",
+                                  "listing_history", "rental_yield"])
 def test_odd_tables(spark, name):
     job = getattr(jobs, name)
     expected = duck("odd").execute(sql_checks.check_sql(name)).df()
