@@ -31,12 +31,12 @@ from immolens.sources.tables import read_table
 
 LEAST_BYTES = 200
 GRAM_BYTES = 32
-CHUNK_BYTES = 2_000_000         # text hashed at once
+CHUNK_BYTES = 1_000_000         # text hashed at once
 LONGEST_STRETCH = 4_096         # string starts per stretch
-SORTED_BYTES = 500_000          # text after which a suffix array takes no further gram
-CROWDED_BYTES = 1_000_000       # text with one gram that is cut finer before it is sorted
+SORTED_BYTES = 250_000          # text after which a suffix array takes no further gram
+CROWDED_BYTES = 500_000         # text with one gram that is cut finer before it is sorted
 PLACES = (16, 1)                # neighbouring places of the gram per piece, first and second time
-PARTED_BYTES = 8_000_000        # text of pieces handed on at once
+PARTED_BYTES = 4_000_000        # text of pieces handed on at once
 
 _BYTE_VALUES = np.random.default_rng(17).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
