@@ -29,6 +29,9 @@ CSV_SCHEMA = T.StructType(
     + [T.StructField(h, T.StringType()) for h in FRENCH_HEADERS[2:]]
 )
 
+# A file whose records may span lines is read by one task, so files are kept small.
+RECORDS_PER_FILE = 100_000
+
 _OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -44,7 +47,7 @@ _OPTIONS = {
 def write_adverts_csv(adverts: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Writes advert fetches as headered CSV files under the French headers."""
     renamed = adverts.select(*[F.col(c).alias(h) for c, h in zip(ADVERT_COLUMNS, FRENCH_HEADERS)])
-    renamed.write.mode(mode).options(**_OPTIONS).csv(path)
+    renamed.write.mode(mode).options(maxRecordsPerFile=RECORDS_PER_FILE, **_OPTIONS).csv(path)
 
 
 def read_adverts_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -105,3 +105,12 @@ def test_streams_read_tables_stored_as_several_files(spark, scratch_dir):
     assert want.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     with pytest.raises(AnalysisException):
         jobs.stream_current_listings(spark, f"{scratch_dir}/nowhere")
+
+
+def test_csv_files_stay_small_enough_for_one_task(spark, scratch_dir):
+    n = csv_adverts.RECORDS_PER_FILE + 1
+    row = [F.lit(None).cast(f.dataType).alias(f.name) for f in tables.ADVERT_SCHEMA.fields[1:]]
+    adverts = spark.range(0, n, numPartitions=1).select(F.col("id").alias("advert_id"), *row)
+    csv_adverts.write_adverts_csv(adverts, f"{scratch_dir}/csv")
+    assert len([name for name in os.listdir(f"{scratch_dir}/csv") if name.endswith(".csv")]) == 2
+    assert csv_adverts.read_adverts_csv(spark, f"{scratch_dir}/csv").count() == n
