@@ -7,8 +7,10 @@ fetches that pass the cleaning rules. A fetch replaces its advert's stored
 fetch only when it is newer, so late fetches and exact repeats change nothing
 and merging the same batch twice gives the same table.
 
-Each merge is one aggregation keyed by ``advert_id`` over the stored version
-and the batch, with a map-side partial phase.
+Most versions hold the merged batch only. Every ``FOLD_EVERY`` merges a version
+holds the whole table instead: one aggregation keyed by ``advert_id`` over all that
+came since the last such version. A reader does the same over the versions since then.
+A merge thus costs what its batch costs, plus a small share of the table.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from immolens.operators.cleaning import latest_fetches, parse_fields, to_listing
 from immolens.sources.tables import ADVERT_COLUMNS, ADVERT_SCHEMA
 
 VERSION_PREFIX = "version="
+FOLD_EVERY = 16
 
 
 def _versions(spark: SparkSession, store: str) -> list[int]:
@@ -44,15 +47,18 @@ def stored_fetches(spark: SparkSession, store: str) -> DataFrame:
     versions = _versions(spark, store)
     if not versions:
         return spark.createDataFrame([], ADVERT_SCHEMA)
-    return spark.read.parquet(os.path.join(store, f"{VERSION_PREFIX}{versions[-1]}"))
+    whole = versions[-1] - versions[-1] % FOLD_EVERY
+    live = [os.path.join(store, f"{VERSION_PREFIX}{v}") for v in versions if v >= whole]
+    return latest_fetches(spark.read.parquet(*live).select(*ADVERT_COLUMNS))
 
 
 def merge_fetches(spark: SparkSession, store: str, batch: DataFrame) -> int:
     """Merges a batch of fetches into the store; returns the new version number."""
-    current = stored_fetches(spark, store)
-    merged = latest_fetches(current.unionByName(batch.select(*ADVERT_COLUMNS)))
     versions = _versions(spark, store)
     version = (versions[-1] + 1) if versions else 1
+    merged = batch.select(*ADVERT_COLUMNS)
+    if version % FOLD_EVERY == 0:
+        merged = latest_fetches(stored_fetches(spark, store).unionByName(merged))
     merged.write.mode("overwrite").parquet(os.path.join(store, f"{VERSION_PREFIX}{version}"))
     return version
 

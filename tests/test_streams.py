@@ -114,3 +114,24 @@ def test_csv_files_stay_small_enough_for_one_task(spark, scratch_dir):
     csv_adverts.write_adverts_csv(adverts, f"{scratch_dir}/csv")
     assert len([name for name in os.listdir(f"{scratch_dir}/csv") if name.endswith(".csv")]) == 2
     assert csv_adverts.read_adverts_csv(spark, f"{scratch_dir}/csv").count() == n
+
+
+def _fetches(spark, *rows):
+    """Complete adverts made up for the test: (advert_id, day of the fetch, city, price)."""
+    made = spark.createDataFrame(list(rows), "advert_id long, day int, city string, price string")
+    given = {"scraped_at": F.make_timestamp(F.lit(2024), F.lit(1), "day", F.lit(0), F.lit(0), F.lit(0)), "city": F.col("city"),
+             "price": F.col("price"), "advert_id": F.col("advert_id"), "area": F.lit("80 m²"), "bedrooms": F.lit("2"), "bathrooms": F.lit("1")}
+    return made.select(*[given.get(c, F.lit("text")).alias(c) for c in tables.ADVERT_COLUMNS])
+
+
+def test_a_merge_writes_its_batch_and_not_the_whole_table(spark, scratch_dir):
+    store = f"{scratch_dir}/store"
+    upsert.merge_fetches(spark, store, _fetches(spark, *[(i, 1, "Rabat", "100 DH") for i in range(50)]))
+    version = upsert.merge_fetches(spark, store, _fetches(spark, (7, 2, "Rabat", "200 DH")))
+    assert spark.read.parquet(f"{store}/version={version}").count() == 1
+    assert {r.price for r in upsert.published_listings(spark, store).where("listing_id = 7").collect()} == {200.0}
+    for day in range(3, upsert.FOLD_EVERY + 2):     # past the version that holds the whole table
+        version = upsert.merge_fetches(spark, store, _fetches(spark, (day, day, "Rabat", "300 DH"), (7, 1, "Rabat", "1 DH")))
+    assert version > upsert.FOLD_EVERY
+    prices = {r.listing_id: r.price for r in upsert.published_listings(spark, store).collect()}
+    assert prices == {i: 300.0 if 3 <= i <= upsert.FOLD_EVERY + 1 else 100.0 for i in range(50)}
