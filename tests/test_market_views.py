@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from comparing import tables_dir
-from immolens.operators import cities, history, similar
+from immolens.operators import cities, comparables, history, similar, stats
 from immolens.operators.features import train_test_split
 from immolens.plans import jobs
 
@@ -98,3 +98,18 @@ def test_affinity_errors_follow_from_scores(spark):
             assert (guess is None) == (error is None)
             assert guess is None or math.isclose(error, np.sqrt(((ratings - guess) ** 2).mean()), rel_tol=1e-6, abs_tol=1e-9)
         assert top.get((r.city, r.property_type), r.score) == r.score
+
+
+def test_comparable_prices_do_not_grow_with_requests_times_listings(spark):
+    listings = spark.range(60).selectExpr(
+        "id AS listing_id", "'Rabat' AS city", "'villas' AS property_type", "CAST(80 + id % 2 AS int) AS area", "100.0D * (1 + id % 3) AS price")
+    requests = spark.range(40).selectExpr("id AS request_id", "'Rabat' AS city", "'villas' AS property_type", "60.25D + 0.01D * id AS area")
+    asked, prices = comparables.comparable_prices(listings, requests)
+    assert asked.count() == 40 and sorted(map(tuple, prices.select("price", "n").collect())) == [(100.0, 10), (200.0, 10), (300.0, 10)]
+    pairs = comparables.comparables(listings, requests)
+    assert pairs.count() == 40 * 30
+    some = pairs.where("request_id = 0").select("request_id", "price")
+    for function, column in ((stats.price_histogram, "count"), (stats.price_density, "density")):
+        got = [r[column] for r in function(prices, ["request_id"], weight="n").orderBy(*(["bin"] if column == "count" else ["point"])).collect()]
+        want = [r[column] for r in function(some, ["request_id"]).orderBy(*(["bin"] if column == "count" else ["point"])).collect()]
+        assert got == pytest.approx(want)
