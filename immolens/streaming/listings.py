@@ -10,10 +10,10 @@ replayed after a failure replaces its earlier output instead of adding to it.
   adverts changed by a batch; the published table is the newest emitted fetch
   per advert that passes the cleaning rules. Late fetches never overwrite newer
   ones and nothing is dropped for lateness.
-- City prices: a stateful operator per advert remembers the contribution of its
-  current fetch (city and price, if complete) and emits retractions and
-  additions as (city, count delta, price delta). The published figures are the
-  sums of the deltas per city; decimal sums make a retraction cancel exactly.
+- City prices: a streaming aggregation keeps each advert's newest city and price and
+  emits those that a batch changed. For the published figures, a newer fetch adds its
+  price to its city and retracts what the advert's fetch before it had added; decimal
+  sums make a retraction cancel exactly.
 - Price answers: requests are de-duplicated by id in the state store and scored
   in each micro-batch with saved segment forests.
 """
@@ -22,11 +22,9 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from immolens.operators.cleaning import is_complete, latest_fetches, parse_fields, to_listings
 from immolens.operators.requests import once
@@ -91,56 +89,27 @@ def read_current_listings(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_city_prices(fetches: DataFrame, sink: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
-    """Keeps per-city listing counts and price sums current from a stream of fetches."""
+    """Keeps what each advert adds to its city's figures current from a stream of fetches."""
     parsed = parse_fields(fetches.select(*ADVERT_COLUMNS))
-    slim = parsed.select(
-        "advert_id", F.unix_micros("scraped_at").alias("ts"), "city", "price",
-        is_complete(parsed).alias("complete"))
-
-    def contributions(key, frames, state: GroupState):
-        """Retracts an advert's old contribution and adds its new one on a newer fetch."""
-        best = None
-        for pdf in frames:
-            ts = pdf["ts"].to_numpy()
-            i = int(ts.argmax())
-            if best is None or ts[i] > best[0]:
-                price = pdf["price"].iat[i]
-                best = (int(ts[i]), pdf["city"].iat[i], None if pd.isna(price) else float(price),
-                        bool(pdf["complete"].iat[i]))
-        if best is None:
-            return
-        cities, dn, dp = [], [], []
-        if state.exists:
-            old_ts, old_city, old_price, counted = state.get
-            if best[0] <= old_ts:
-                return
-            if counted:
-                cities.append(old_city)
-                dn.append(-1)
-                dp.append(-old_price)
-        if best[3]:
-            cities.append(best[1])
-            dn.append(1)
-            dp.append(best[2])
-        state.update(best)
-        if cities:
-            yield pd.DataFrame({"city": cities, "dn": dn, "dp": dp})
-
-    deltas = slim.groupBy("advert_id").applyInPandasWithState(
-        contributions,
-        outputStructType="city string, dn long, dp double",
-        stateStructType="ts long, city string, price double, counted boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    exact = deltas.select("city", "dn", F.col("dp").cast(PRICE_SUM_TYPE).alias("dp"))
-    return _start(exact, "append", sink, checkpoint, available_now)
+    fetch = F.struct("scraped_at", is_complete(parsed).alias("listed"), "city", "price")
+    latest = parsed.select("advert_id", fetch.alias("fetch")).groupBy("advert_id").agg(F.max("fetch").alias("fetch"))
+    return _start(latest.select("advert_id", "fetch.*"), "update", sink, checkpoint, available_now)
 
 
 def read_city_prices(spark: SparkSession, sink: str) -> DataFrame:
-    """Count and mean price per city of the current listings seen so far."""
-    written = _written(spark, sink, f"city string, dn long, dp {PRICE_SUM_TYPE}")
-    sums = written.groupBy("city").agg(F.sum("dn").alias("n"), F.sum("dp").alias("sp"))
+    """Count and mean price per city of the current listings seen so far.
+
+    Every written fetch adds its price to its city and takes back what the fetch before it had added.
+    """
+    written = _written(spark, sink, "advert_id long, scraped_at timestamp, listed boolean, city string, price double")
+    price = F.col("price").cast(PRICE_SUM_TYPE)
+    added = F.when(F.col("listed"), F.struct("city", F.lit(1).alias("n"), price.alias("price")))
+    replaced = F.lag("added").over(Window.partitionBy("advert_id").orderBy("scraped_at"))
+    taken_back = F.when(F.col("replaced").isNotNull(), F.struct(
+        F.col("replaced.city").alias("city"), F.lit(-1).alias("n"), (-F.col("replaced.price")).alias("price")))
+    changes = written.where("advert_id is not null").select("advert_id", "scraped_at", added.alias("added")).withColumn("replaced", replaced).select(
+        F.inline(F.array_compact(F.array("added", taken_back))))
+    sums = changes.groupBy("city").agg(F.sum("n").alias("n"), F.sum("price").alias("sp"))
     return sums.where(F.col("n") > 0).select(
         "city", "n", (F.col("sp") / F.col("n")).cast("double").alias("avg_price"))
 

@@ -135,3 +135,14 @@ def test_a_merge_writes_its_batch_and_not_the_whole_table(spark, scratch_dir):
     assert version > upsert.FOLD_EVERY
     prices = {r.listing_id: r.price for r in upsert.published_listings(spark, store).collect()}
     assert prices == {i: 300.0 if 3 <= i <= upsert.FOLD_EVERY + 1 else 100.0 for i in range(50)}
+
+
+def test_city_prices_take_back_replaced_fetches_without_python_per_advert(spark, scratch_dir):
+    batches = [[(1, 2, "Rabat", "100 DH"), (2, 2, "Rabat", "300 DH")], [(1, 3, "Fès", "500 DH"), (2, 1, "Fès", "900 DH")], [(2, 4, "Rabat", None)]]
+    for rows in batches:
+        _fetches(spark, *rows).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/live")
+        stream = streams.read_stream(spark, f"{scratch_dir}/live", tables.ADVERT_SCHEMA)
+        query = streams.start_city_prices(stream, f"{scratch_dir}/sink", f"{scratch_dir}/ck")
+        query.awaitTermination()
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["stateStoreSave"]
+    assert [tuple(r) for r in streams.read_city_prices(spark, f"{scratch_dir}/sink").collect()] == [("Fès", 1, 500.0)]
