@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from comparing import tables_dir
-from immolens.operators import cities, comparables, history, similar, stats
+from immolens.operators import cities, comparables, dashboard, history, similar, stats
 from immolens.operators.features import train_test_split
 from immolens.plans import jobs
 
@@ -113,3 +113,16 @@ def test_comparable_prices_do_not_grow_with_requests_times_listings(spark):
         got = [r[column] for r in function(prices, ["request_id"], weight="n").orderBy(*(["bin"] if column == "count" else ["point"])).collect()]
         want = [r[column] for r in function(some, ["request_id"]).orderBy(*(["bin"] if column == "count" else ["point"])).collect()]
         assert got == pytest.approx(want)
+
+
+def test_dashboard_figures_add_listings_up_by_price(spark):
+    listings = spark.range(90).selectExpr(
+        "id AS listing_id", "if(id % 2 = 0, 'villa', 'riad') AS title", "100.0D * (1 + id % 3) AS price", "'Rabat' AS city", "'Centre' AS district",
+        "'2024-01-01' AS posted", "2.0D AS bedrooms", "1.0D AS bathrooms", "80 AS area", "'vendre' AS deal", "'maisons' AS property_type")
+    filters = spark.sql("""SELECT * FROM VALUES (1, 'Rabat', 'villa', 100.0D, 200.0D), (2, NULL, NULL, 0.0D, 0.0D), (3, 'Rabat', 'Villa rabat', 300.0D, NULL)
+        AS t(filter_id, city, search, min_price, max_price)""").selectExpr(
+        "CAST(filter_id AS long) AS filter_id", "city", "CAST(NULL AS string) AS property_type", "min_price", "max_price", "search",
+        "'area' AS sort_by", "true AS ascending", "0 AS page", "10 AS page_size")
+    assert dashboard.keyed_prices(listings, dashboard.prepare_filters(filters)).count() == 3 * 3
+    got = {r.filter_id: (r.n, r.avg_price, r.avg_area) for r in dashboard.dashboard_metrics(listings, filters).collect()}
+    assert got == {1: (30, 150.0, 80.0), 2: (90, 200.0, 80.0), 3: (15, 300.0, 80.0)}
