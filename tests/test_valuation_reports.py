@@ -69,3 +69,14 @@ def test_rents_and_sales_are_estimated_apart(spark):
     simple = rows.where("method = 'simple' and status = 'ok'").join(asked, "request_id").join(train, ["deal", "city", "property_type"])
     assert simple.count() == rows.where("method = 'simple' and status = 'ok'").count() > 0
     assert simple.where((F.col("prediction") < F.col("low") - 1e-6) | (F.col("prediction") > F.col("high") + 1e-6)).count() == 0
+
+
+def test_price_models_keep_their_codes_without_the_listings(spark, scratch_dir):
+    spark.range(40).selectExpr(
+        "id AS listing_id", "if(id % 2 = 0, 'Rabat', 'Salé') AS city", "'Centre' AS district", "'vendre' AS deal", "'villas' AS property_type",
+        "CAST(80 + id AS int) AS area", "1000.0D * id AS price").write.parquet(f"{scratch_dir}/listings")
+    listings = spark.read.parquet(f"{scratch_dir}/listings")
+    codes = category_codes(listings)
+    model = valuation.fit_price_model(listings, codes, num_trees=2)
+    assert codes.inputFiles() and not model.codes.inputFiles()
+    assert sorted(map(tuple, model.codes.collect())) == sorted(map(tuple, codes.collect()))
