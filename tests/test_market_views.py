@@ -126,3 +126,34 @@ def test_dashboard_figures_add_listings_up_by_price(spark):
     assert dashboard.keyed_prices(listings, dashboard.prepare_filters(filters)).count() == 3 * 3
     got = {r.filter_id: (r.n, r.avg_price, r.avg_area) for r in dashboard.dashboard_metrics(listings, filters).collect()}
     assert got == {1: (30, 150.0, 80.0), 2: (90, 200.0, 80.0), 3: (15, 300.0, 80.0)}
+
+
+def test_dashboard_pages_sort_only_the_listings_they_need(spark, monkeypatch):
+    monkeypatch.setattr(dashboard, "SAMPLED", 16)
+    listings = spark.range(2000).selectExpr(
+        "id AS listing_id", "concat(if(id % 3 = 0, 'villa ', 'riad '), id * 7 % 50) AS title", "100.0D * (1 + id % 9) AS price", "if(id % 4 = 0, 'Fès', 'Rabat') AS city",
+        "'Centre' AS district", "'2024-01-01' AS posted", "CAST(id % 5 AS double) AS bedrooms", "1.0D AS bathrooms", "CAST(50 + id * 13 % 97 AS int) AS area",
+        "'vendre' AS deal", "'maisons' AS property_type")
+    filters = spark.sql("""SELECT * FROM VALUES (1, 'Rabat', 'villa', 'area', true, 0), (2, NULL, NULL, 'title', false, 1), (3, NULL, NULL, 'bedrooms', false, 2),
+        (4, NULL, 'riad', 'price', false, 60), (5, 'Fès', NULL, 'price', true, 3), (6, 'Fès', NULL, 'title', true, 40), (7, NULL, NULL, 'title', false, 2)
+        AS t(filter_id, city, search, sort_by, ascending, page)""").selectExpr(
+        "CAST(filter_id AS long) AS filter_id", "city", "CAST(NULL AS string) AS property_type", "200.0D AS min_price", "800.0D AS max_price", "search",
+        "sort_by", "ascending", "page", "5 AS page_size")
+    sizes, sweep = [], dashboard._sweep
+
+    def counted(*given):
+        rows = sweep(*given)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(dashboard, "_sweep", counted)
+    got = sorted(map(tuple, dashboard.dashboard_pages(listings, filters).collect()))
+    every, want = listings.toPandas(), []
+    for f in filters.collect():
+        kept = every[every["price"].between(200, 800)]
+        kept = kept[(kept["city"] == f.city) if f.city else kept["price"] > 0]
+        kept = kept[kept["title"].str.contains(f.search or "")]
+        page = kept.sort_values([f.sort_by, "listing_id"], ascending=[f.ascending, True])["listing_id"].tolist()[f.page * 5:f.page * 5 + 5]
+        want += [(f.filter_id, f.page * 5 + i, listing) for i, listing in enumerate(page, 1)]
+    assert got == sorted(want)
+    assert 0 < max(sizes) < 2000
