@@ -167,6 +167,18 @@ def test_recommendations_without_listings_of_a_deal(spark, scratch_dir):
     assert {r.deal for r in jobs.recommend_listings_by_deal(spark, scratch_dir).select("deal").distinct().collect()} == {"vendre"}
 
 
+def test_recommendations_are_written_compressed(spark, scratch_dir):
+    fetch = ("'2024-01-01 10:00:00'", "'Villa'", "'1 000 000 DH'", "'Rabat'", "'Agdal'", "'hier'", "'3'", "'2'", "'120 m²'", "'u'", "'vendre'", "'villas'")
+    names = ("scraped_at", "title", "price", "city", "district", "posted", "bedrooms", "bathrooms", "area", "url", "deal", "property_type")
+    spark.range(300).selectExpr("id AS advert_id", *[f"{v} AS {n}" for v, n in zip(fetch, names)]).withColumn(
+        "scraped_at", F.to_timestamp("scraped_at")).write.parquet(f"{scratch_dir}/adverts.parquet")
+    spark.range(50).selectExpr("id AS request_id", "timestamp'2024-02-01' AS requested_at", "'Rabat' AS city", "2e6D AS budget",
+                               "1 AS min_bedrooms").write.parquet(f"{scratch_dir}/recommendation_requests.parquet")
+    recs = jobs.recommend_listings(spark, scratch_dir)
+    assert recs.select("request_id", "listing_id").distinct().count() == recs.count() == 50 * 300
+    assert recs.inputFiles() and all(f.endswith(".json.gz") for f in recs.inputFiles())
+
+
 def test_recommendations_are_affordable_rows(spark):
     d = tables_dir("sf0.001")
     recs = jobs.recommend_listings(spark, d)
