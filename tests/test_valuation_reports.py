@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from comparing import tables_dir
-from immolens.operators import stats, valuation
+from immolens.operators import features, forest, stats, valuation
 from immolens.operators.features import category_codes, train_test_split
 from immolens.plans import jobs
 
@@ -80,3 +80,26 @@ def test_price_models_keep_their_codes_without_the_listings(spark, scratch_dir):
     model = valuation.fit_price_model(listings, codes, num_trees=2)
     assert codes.inputFiles() and not model.codes.inputFiles()
     assert sorted(map(tuple, model.codes.collect())) == sorted(map(tuple, codes.collect()))
+
+
+def test_listings_of_equal_features_meet_the_forest_once(spark, monkeypatch):
+    listings = spark.range(600).selectExpr(
+        "id AS listing_id", "if(id % 3 = 0, 'Rabat', 'Salé') AS city", "'Centre' AS district", "'vendre' AS deal", "'villas' AS property_type",
+        "CAST(80 + 10 * (id % 4) AS int) AS area", "1000.0D * (id % 4) + id % 7 AS price")
+    model = valuation.fit_price_model(listings, category_codes(listings), num_trees=3)
+    test = features.with_codes(train_test_split(listings).where("split = 'test'"), model.codes).select(
+        valuation.segment_key("city", "property_type").alias("group"), F.col("listing_id").alias("query_id"),
+        features.double_array(features.FEATURES3).alias("x"), "price")
+    each = {r.group: r.rmse for r in forest.predict(model.nodes, test, keep=("price",)).groupBy("group").agg(
+        F.sqrt(F.avg((F.col("prediction") - F.col("price")) ** 2)).alias("rmse")).collect()}
+    scored, predict = [], forest.predict
+
+    def counted(nodes, queries, **options):
+        scored.append(queries.count())
+        return predict(nodes, queries, **options)
+
+    monkeypatch.setattr(forest, "predict", counted)
+    found = valuation.estimate_accuracy(model, listings).collect()
+    assert scored == [8] and len(found) == 2
+    for r in found:
+        assert math.isclose(r.model_rmse, each[f'["{r.city}","{r.property_type}"]'], rel_tol=1e-9)
