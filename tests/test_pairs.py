@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from immolens.operators import selection
+from immolens.operators import comparables, selection
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +41,8 @@ def test_affordable_listings_take_little_space(spark, many, scratch_dir):
     suits = F.expr("l.city = r.city AND l.price <= r.budget AND l.bedrooms >= r.min_bedrooms")
     columns = ["request_id", "listing_id", "price", "bedrooms"]
     check(selection.affordable_listings(*many).select(columns), many, suits, 1, f"{scratch_dir}/pairs")
+
+
+def test_comparables_take_little_space(spark, many, scratch_dir):
+    suits = F.expr("l.city = r.city AND l.property_type = r.property_type") & near("area", 20)
+    check(comparables.comparables(*many), many, suits, 1, f"{scratch_dir}/pairs")
