@@ -46,3 +46,9 @@ def test_affordable_listings_take_little_space(spark, many, scratch_dir):
 def test_comparables_take_little_space(spark, many, scratch_dir):
     suits = F.expr("l.city = r.city AND l.property_type = r.property_type") & near("area", 20)
     check(comparables.comparables(*many), many, suits, 1, f"{scratch_dir}/pairs")
+
+
+def test_cluster_comparables_take_little_space(spark, many, scratch_dir):
+    suits = F.expr("l.cluster = r.cluster") & near("area", 20) & near("bedrooms", 1) & near("bathrooms", 1)
+    found = comparables.cluster_comparables(many[0].drop("city", "property_type"), many[1])
+    check(found, many, suits, 1, f"{scratch_dir}/pairs")
