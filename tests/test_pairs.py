@@ -2,10 +2,13 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from comparing import tables_dir
 from immolens.operators import comparables, selection
+from immolens.plans import jobs
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +55,16 @@ def test_cluster_comparables_take_little_space(spark, many, scratch_dir):
     suits = F.expr("l.cluster = r.cluster") & near("area", 20) & near("bedrooms", 1) & near("bathrooms", 1)
     found = comparables.cluster_comparables(many[0].drop("city", "property_type"), many[1])
     check(found, many, suits, 1, f"{scratch_dir}/pairs")
+
+
+def test_written_comparables_keep_their_order(spark, scratch_dir):
+    d = tables_dir("sf0.001")
+    os.symlink(f"{d}/adverts.parquet", f"{scratch_dir}/adverts.parquet")
+    # Made up for the test: every request comes from 40 visitors.
+    spark.read.parquet(f"{d}/valuation_requests.parquet").join(spark.range(40).withColumnRenamed("id", "visitor")).withColumn(
+        "request_id", F.col("request_id") * 40 + F.col("visitor")).drop("visitor").write.parquet(f"{scratch_dir}/valuation_requests.parquet")
+    rows = runs = 0
+    for file in jobs.clustered_comparables(spark, scratch_dir).inputFiles():
+        ids = pq.read_table(file.removeprefix("file://"), columns=["listing_id"])["listing_id"].to_numpy()
+        rows, runs = rows + len(ids), runs + (len(ids) > 0) + int((ids[1:] != ids[:-1]).sum())
+    assert 0 < runs <= rows / 40
