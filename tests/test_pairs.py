@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import tables_dir
-from immolens.operators import comparables, selection
+from immolens.operators import comparables, selection, valuation
 from immolens.plans import jobs
 
 
@@ -57,6 +57,22 @@ def test_cluster_comparables_take_little_space(spark, many, scratch_dir):
     check(found, many, suits, 1, f"{scratch_dir}/pairs")
 
 
+def test_requests_of_the_same_comparables_are_looked_up_once(spark):
+    requests = spark.createDataFrame(
+        [(i, "Rabat", "villas", area, 2.0, 1.0) for i, area in enumerate([80.2, 80.4, 80.0, 81.0, 80.3])],
+        "request_id long, city string, property_type string, area double, bedrooms double, bathrooms double")
+    estimates = spark.createDataFrame(
+        [(0, "ok", 1.0, 0.5, 3), (1, "ok", 1.0, 0.5, 3), (2, "ok", 1.0, 0.5, 3), (3, "ok", 1.0, 0.5, 3), (4, "no_model", None, None, None)],
+        "request_id long, status string, prediction double, rmse double, cluster int")
+    asked = valuation.sharing_comparables(estimates, requests)
+    assert sorted(map(tuple, asked.collect())) == [(0, 0), (1, 0), (2, 2), (3, 3)]
+    found = spark.createDataFrame([(i, p) for i in (0, 1) for p in (5.0, 5.0, 7.0)], "request_id long, price double")
+    prices = valuation.looked_up_prices(found, asked)
+    assert sorted(map(tuple, prices.collect())) == [(0, 5.0, 2), (0, 7.0, 1)]
+    report = {r.request_id: (r.n, r.low, r.high) for r in valuation.valuation_report(estimates, asked, prices).collect()}
+    assert report == {0: (3, 5.0, 7.0), 1: (3, 5.0, 7.0), 2: (0, None, None), 3: (0, None, None), 4: (0, None, None)}
+
+
 def test_written_comparables_keep_their_order(spark, scratch_dir):
     d = tables_dir("sf0.001")
     os.symlink(f"{d}/adverts.parquet", f"{scratch_dir}/adverts.parquet")
