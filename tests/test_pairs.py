@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comparing import tables_dir
-from immolens.operators import comparables, selection, valuation
+from immolens.operators import comparables, recommend, selection, valuation
 from immolens.plans import jobs
 
 
@@ -57,6 +57,16 @@ def test_cluster_comparables_take_little_space(spark, many, scratch_dir):
     check(found, many, suits, 1, f"{scratch_dir}/pairs")
 
 
+def test_recommendations_take_little_space(spark, many, scratch_dir):
+    top = spark.createDataFrame([("Rabat", "studios", 1, 0.5), ("Salé", "villas", 1, 0.25)], "city string, property_type string, rank int, score float")
+    best = F.expr("(l.city = 'Rabat' AND l.property_type = 'studios' OR l.city = 'Salé' AND l.property_type = 'villas')")
+    suits = best & F.expr("l.city = r.city AND l.price <= r.budget AND l.bedrooms >= r.min_bedrooms")
+    found = recommend.recommend_listings(*many, top)
+    assert {tuple(r) for r in found.select("property_type", "score", "rank", "match_score").distinct().collect()} == {
+        ("studios", 0.5, 1, 40.0), ("villas", 0.25, 1, 20.0)}
+    check(found, many, suits, 1, f"{scratch_dir}/pairs")
+
+
 def test_requests_of_the_same_comparables_are_looked_up_once(spark):
     requests = spark.createDataFrame(
         [(i, "Rabat", "villas", area, 2.0, 1.0) for i, area in enumerate([80.2, 80.4, 80.0, 81.0, 80.3])],
